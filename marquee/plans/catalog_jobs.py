@@ -223,3 +223,61 @@ KEY_BOUNDS_SQL = """
 SELECT MIN(v) AS min_value, MAX(v) AS max_value, CAST(MAX(v) - MIN(v) AS DOUBLE) / 5 AS step
 FROM (SELECT movieid AS v FROM ratings UNION ALL SELECT movieid FROM box_office)
 """
+
+
+def load_movie_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Load the seven tables under their rules into a new folder; report rows in and kept."""
+    from marquee.plans.schema_load import load_movie_schema as load
+    return load(spark, read_catalog(spark, root), fresh_path(spark, "movie-schema"))
+
+
+def movie_analytics_report(spark: SparkSession, root: str, user: int = 1,
+                           threshold: float = 3.9) -> DataFrame:
+    """Load the schema, then store every analytical result by name; report row counts."""
+    from marquee.plans import schema_load as S
+    work = fresh_path(spark, "movie-analytics")
+    S.load_movie_schema(spark, read_catalog(spark, root), f"{work}/tables").collect()
+    return S.movie_analytics_report(spark, S.read_kept(spark, f"{work}/tables"),
+                                    f"{work}/results", user, threshold)
+
+
+_KEPT_PARENTS = ",\n".join(
+    f"{t} AS (SELECT * FROM main.{t} WHERE {PRIMARY_KEYS[t][0]} IS NOT NULL AND {c} IS NOT NULL "
+    f"AND length({c}) <= 255)"
+    for t, c in [("users", "name"), ("movies", "title"), ("taginfo", "content"),
+                 ("genres", "name")])
+
+# The kept tables of the schema load, as CTEs that shadow the stored tables.
+KEPT_TABLES_SQL = f"""{_KEPT_PARENTS},
+ratings AS (SELECT userid, movieid, rating, timestamp FROM (
+    SELECT *, row_number() OVER (PARTITION BY userid, movieid ORDER BY timestamp DESC) AS rn
+    FROM main.ratings
+    WHERE userid IS NOT NULL AND movieid IS NOT NULL AND rating IS NOT NULL
+      AND timestamp IS NOT NULL AND rating >= 0 AND rating <= 5
+      AND userid IN (SELECT userid FROM users) AND movieid IN (SELECT movieid FROM movies))
+  WHERE rn = 1),
+tags AS (SELECT userid, movieid, tagid, MAX(timestamp) AS timestamp FROM main.tags
+  WHERE userid IN (SELECT userid FROM users) AND movieid IN (SELECT movieid FROM movies)
+    AND tagid IN (SELECT tagid FROM taginfo) AND timestamp IS NOT NULL
+  GROUP BY userid, movieid, tagid),
+hasagenre AS (SELECT DISTINCT movieid, genreid FROM main.hasagenre
+  WHERE movieid IN (SELECT movieid FROM movies) AND genreid IN (SELECT genreid FROM genres))"""
+
+LOAD_MOVIE_SCHEMA_SQL = f"WITH {KEPT_TABLES_SQL}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM main.{t}) AS rows_in, "
+    f"(SELECT COUNT(*) FROM {t}) AS rows_kept" for t in TABLE_ORDER)
+
+
+def _report_sql() -> str:
+    from marquee.plans import analytics_jobs as AJ
+    parts = [("query1", AJ.GENRE_MOVIE_COUNTS_SQL), ("query2", AJ.GENRE_AVG_RATING_SQL),
+             ("temp1", AJ.TITLE_RATING_COUNTS_SQL), ("query3", AJ.POPULAR_TITLES_SQL),
+             ("query4", AJ.MOVIES_IN_GENRE_SQL), ("query5", AJ.TITLE_AVG_RATING_SQL),
+             ("query6", AJ.AVG_RATING_IN_GENRE_SQL), ("query7", AJ.AVG_RATING_IN_BOTH_GENRES_SQL),
+             ("query8", AJ.AVG_RATING_IN_GENRE_EXCEPT_SQL), ("query9", AJ.USER_RATINGS_SQL),
+             ("similarity", AJ.ITEM_SIMILARITY_SQL), ("recommendation", AJ.RECOMMEND_SQL)]
+    return f"WITH {KEPT_TABLES_SQL}\n" + "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, COUNT(*) AS rows FROM ({sql})" for name, sql in parts)
+
+
+MOVIE_ANALYTICS_REPORT_SQL = _report_sql()

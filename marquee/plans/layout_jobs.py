@@ -357,3 +357,16 @@ FROM ins i LEFT JOIN fin f ON f.layout = i.layout AND f.userid = i.userid
      AND f.movieid = i.movieid AND f.rating = i.rating
 GROUP BY i.insert_id, i.layout, i.expected_part
 """
+
+
+def restart_rating_inserts(spark: SparkSession, root: str,
+                           chunk_size: int = 1_000_000) -> DataFrame:
+    """Apply the feed with a durable record of progress; the final layouts."""
+    from marquee.plans.feed_routing import apply_feed_resumable
+    paths = built_layouts(spark, root, name="restart-inserts")
+    apply_feed_resumable(spark, paths["range"], paths["round_robin"], _feed(spark, root),
+                         paths["base"], f"{paths['work']}/quarantine", chunk_size)
+    return L.labelled(spark, {"range": paths["range"], "round_robin": paths["round_robin"]})
+
+
+RESTART_RATING_INSERTS_SQL = APPLY_RATING_INSERTS_SQL

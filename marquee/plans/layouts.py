@@ -112,26 +112,34 @@ def read_descriptor(spark: SparkSession, root: str) -> dict:
 
 
 def read_layout(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored row of a layout: the base write and committed insert batches."""
+    """Every stored row of a layout: the base write and its committed batches."""
     base = spark.read.schema(LAYOUT_SCHEMA).parquet(root)
-    batches = committed_batches(spark, root)
-    if not batches:
-        return base
-    extra = spark.read.schema(LAYOUT_SCHEMA).parquet(*batches)
-    return base.unionByName(extra)
+    extra = read_batches(spark, root, LAYOUT_SCHEMA)
+    return base if extra is None else base.unionByName(extra)
 
 
-# Insert batches that must appear all at once are written to their own folder
-# under ``_batches`` and count only after their Spark job committed.
+# Batches that must appear all at once are written to their own folder
+# ``<root>/_batches/batch=<tag>`` and count only once their Spark job committed
+# (wrote ``_SUCCESS``).  A folder left half-written by a stopped job is never read.
 def batch_root(root: str) -> str:
     return f"{root}/_batches"
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[str]:
-    """Folders of committed insert batches of a layout, in name order."""
+    """Names (``batch=<tag>``) of the committed batch folders of a table."""
     broot = batch_root(root)
-    return [f"{broot}/{name}" for name in store.list_children(spark, broot)
-            if not name.startswith((".", "_")) and store.committed(spark, f"{broot}/{name}")]
+    return [name for name in store.list_children(spark, broot)
+            if name.startswith("batch=") and store.committed(spark, f"{broot}/{name}")]
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
+    """Rows of all committed batches of a table in one scan, or None if there are none."""
+    names = committed_batches(spark, root)
+    if not names:
+        return None
+    broot = batch_root(root)
+    return (spark.read.schema(schema).option("basePath", broot)
+            .parquet(*[f"{broot}/{n}" for n in names]).select(*schema.fieldNames()))
 
 
 def labelled(spark: SparkSession, roots: dict[str, str]) -> DataFrame:
