@@ -111,21 +111,56 @@ def sweep_assignments(ranked: DataFrame, counts: list[int], lo: float = 0,
         *ROW)
 
 
+def fingerprint(rows: DataFrame, groups: list[str]) -> DataFrame:
+    """Per group: row count and two exact sums of independent 64-bit row hashes.
+
+    Equal multisets of (userid, movieid, rating) give equal fingerprints in any
+    order; a lost and a doubled row cancel only if their hashes collide in both
+    sums.  Each task folds its rows to one row per group before the shuffle.
+    """
+    h1 = F.xxhash64(*ROW).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.lit("marquee"), *reversed(ROW)).cast("decimal(38,0)")
+    return rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("fp_rows"),
+                                     F.sum(h1).alias("fp_h1"), F.sum(h2).alias("fp_h2"))
+
+
 def sweep_report(spark: SparkSession, source: DataFrame, stored: DataFrame,
                  counts: list[int]) -> DataFrame:
-    """Audit every (layout, n) in ``stored`` against ``source`` with partition sizes."""
+    """Audit every (layout, n) in ``stored`` against ``source`` with partition sizes.
+
+    Layouts whose fingerprint equals the source's reproduce it exactly; only
+    layouts that differ are audited row by row, to tell a lost row (not
+    complete) from a doubled one (not disjoint).
+    """
     total = source.count()
-    audited = multiset_audit(source, stored, ["layout", "n"])
+    want = fingerprint(source, []).first()
+    got = fingerprint(stored, ["layout", "n"]).collect()
+    same = {(r["layout"], r["n"]) for r in got
+            if (r["fp_rows"], r["fp_h1"], r["fp_h2"]) == (want["fp_rows"], want["fp_h1"],
+                                                           want["fp_h2"])}
+    grid_keys = [(lay, n) for lay in ("range", "round_robin") for n in counts]
+    differ = [k for k in grid_keys if k not in same]
+    flags = spark.createDataFrame(
+        [(lay, n, True, True, True) for lay, n in same],
+        "layout string, n int, complete boolean, disjoint boolean, reconstructs boolean")
+    if differ:
+        keys = spark.createDataFrame(differ, "layout string, n int")
+        suspect = stored.join(F.broadcast(keys), ["layout", "n"], "left_semi")
+        audited = keys.join(multiset_audit(source, suspect, ["layout", "n"]), ["layout", "n"],
+                            "left")
+        flags = flags.unionByName(audited.select("layout", "n", *audit_flags(audited, total)))
     sizes = stored.groupBy("layout", "n", "part").agg(F.count(F.lit(1)).alias("rows"))
     grid = partition_grid(spark, ["range", "round_robin"], counts)
     spread = (grid.join(sizes, ["layout", "n", "part"], "left")
               .groupBy("layout", "n")
               .agg(F.min(F.coalesce("rows", F.lit(0))).alias("min_rows"),
                    F.max(F.coalesce("rows", F.lit(0))).alias("max_rows")))
-    return (spread.join(audited, ["layout", "n"], "left")
+    return (spread.join(flags, ["layout", "n"], "left")
             .select("layout", F.col("n").cast("int").alias("n"),
                     F.col("n").cast("int").alias("partitions"),
-                    *audit_flags(audited, total),
+                    F.coalesce("complete", F.lit(False)).alias("complete"),
+                    F.coalesce("disjoint", F.lit(False)).alias("disjoint"),
+                    F.coalesce("reconstructs", F.lit(False)).alias("reconstructs"),
                     F.col("min_rows").cast("bigint").alias("min_rows"),
                     F.col("max_rows").cast("bigint").alias("max_rows")))
 

@@ -35,12 +35,16 @@ def built_layouts(spark: SparkSession, root: str, n: int = N, name: str = "layou
     work = fresh_path(spark, name)
     paths = L.build_rating_layouts(
         spark, _lines_path(root), f"{work}/range", f"{work}/round_robin", n,
-        base_path=f"{work}/base", rejects_path=f"{work}/rejects")
+        base_path=f"{work}/base", rejects_path=f"{work}/rejects", parsed_path=f"{work}/parsed")
     paths["work"] = work
     return paths
 
 
-def _kept(spark: SparkSession, root: str) -> DataFrame:
+def _kept(spark: SparkSession, root: str, paths: dict | None = None) -> DataFrame:
+    """K: parsed lines rated inside the bounds, from a build's parsed table if given."""
+    if paths is not None:
+        parsed = store.read_stored(spark, f"{paths['work']}/parsed", L.PARSED_SCHEMA)
+        return parsed.where(F.col("reason").isNull() & L.in_bounds(F.col("rating"), 0, 5))
     kept, _ = L.split_export(RL.read_lines(spark, _lines_path(root)))
     return kept
 
@@ -142,7 +146,7 @@ def partition_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def verify_partitions(spark: SparkSession, root: str) -> DataFrame:
     paths = built_layouts(spark, root)
-    kept = _kept(spark, root)
+    kept = _kept(spark, root, paths)
     layouts = {s: (L.read_layout(spark, paths[s]), L.read_descriptor(spark, paths[s])["n"])
                for s in ("range", "round_robin")}
     return AU.verify_partitions(spark, kept, layouts)
@@ -150,13 +154,18 @@ def verify_partitions(spark: SparkSession, root: str) -> DataFrame:
 
 def verify_partitions_sweep(spark: SparkSession, root: str, low: int = 1,
                             high: int = 30) -> DataFrame:
-    """Build both layouts for every n in [low, high] as one stored dataset and audit it."""
+    """Build both layouts for every n in [low, high] as one stored dataset and audit it.
+
+    The sweep is stored as one flat dataset with (layout, n, part) columns, so
+    sixty layouts cost one write rather than one folder per partition.
+    """
     counts = list(range(low, high + 1))
-    kept = _kept(spark, root)
+    work = fresh_path(spark, "partition-sweep-input")
+    parsed = L.parse_once(spark, _lines_path(root), f"{work}/parsed")
+    kept = parsed.where(F.col("reason").isNull() & L.in_bounds(F.col("rating"), 0, 5)).drop("reason")
     ranked = with_ordinal(kept, L.file_order(), "_k")
     out = fresh_path(spark, "partition-sweep")
-    store.write_table(AU.sweep_assignments(ranked, counts), out,
-                      partition_by=["layout", "n", "part"])
+    store.write_table(AU.sweep_assignments(ranked, counts), out)
     stored = spark.read.schema(
         "userid bigint, movieid bigint, rating double, layout string, n int, part int").parquet(out)
     return AU.sweep_report(spark, kept, stored, counts)

@@ -153,17 +153,46 @@ def labelled(spark: SparkSession, roots: dict[str, str]) -> DataFrame:
     return out
 
 
+PARSED_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+    T.StructField("userid", T.LongType()),
+    T.StructField("movieid", T.LongType()),
+    T.StructField("rating", T.DoubleType()),
+    T.StructField("reason", T.StringType()),
+])
+
+
+def parse_once(spark: SparkSession, input_path: str, parsed_path: str) -> DataFrame:
+    """Parse every export line once into a stored table (``reason`` null when valid).
+
+    Later steps filter this table instead of parsing the text again, and it
+    cuts the lineage back to the raw lines.  Writing all lines keeps the parse a
+    plain projection, so no filter drags it back into the scan tasks.
+    """
+    parsed = parse_lines(read_lines(spark, input_path))
+    store.write_table(parsed.select(*PARSED_SCHEMA.fieldNames()), parsed_path, "create")
+    return store.read_stored(spark, parsed_path, PARSED_SCHEMA)
+
+
 def build_rating_layouts(spark: SparkSession, input_path: str, range_root: str,
                          round_robin_root: str, n: int = 5, base_path: str | None = None,
                          rejects_path: str | None = None, mode: str = "create",
-                         lo: float = 0, hi: float = 5) -> dict[str, str]:
+                         lo: float = 0, hi: float = 5, parsed_path: str | None = None
+                         ) -> dict[str, str]:
     """Build the range and round-robin layouts of an export's placeable ratings.
 
     Lines that parse but are rated outside [lo, hi] go to ``rejects_path``; the
-    placed rows themselves are stored as the base table at ``base_path``.
+    placed rows themselves are stored as the base table at ``base_path``.  The
+    parsed lines are kept at ``parsed_path`` (next to the range layout by
+    default) so every step reads them instead of parsing again.
     """
     check_n(n)
-    kept, outside = split_export(read_lines(spark, input_path), lo, hi)
+    parsed = parse_once(spark, input_path, parsed_path or f"{range_root.rstrip('/')}.parsed"
+                        ).where(F.col("reason").isNull()).drop("reason")
+    ok = in_bounds(F.col("rating"), lo, hi)
+    kept, outside = parsed.where(ok), parsed.where(~ok)
     write_layout(assign_range(kept, n, lo, hi), range_root, "range", n, "rating", lo, hi, mode)
     write_layout(assign_round_robin(kept, n), round_robin_root, "round_robin", n,
                  "rating", lo, hi, mode)

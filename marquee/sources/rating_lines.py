@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.sources import store
-from marquee.sources.tables import LOADED_RATINGS_SCHEMA, RATING_LINES_SCHEMA
+from marquee.sources.tables import LOADED_RATINGS_SCHEMA, RATING_LINES_SCHEMA, spread
 
+BOM = "\ufeff"
 FIELD_SEPARATOR = "::"
 TRIMMED = " \t\r\n"
 DIGITS = r"^[0-9]+\z"
@@ -29,7 +30,8 @@ def _trim(c: Column) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add userid, movieid, rating (double) and ``reason`` (null when valid) to each line."""
-    body = _trim(F.regexp_replace(F.col("line"), "^\ufeff", ""))
+    line = F.col("line")
+    body = _trim(F.when(line.startswith(BOM), F.substring(line, 2, 1 << 30)).otherwise(line))
     fields = F.split(body, FIELD_SEPARATOR, -1)
     f = [_trim(F.get(fields, i)) for i in range(4)]
     uid = F.when(f[0].rlike(DIGITS), f[0].try_cast("bigint"))
@@ -56,7 +58,7 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Export lines stored as a (file_name, line_no, line) Parquet table."""
-    return spark.read.schema(RATING_LINES_SCHEMA).parquet(path)
+    return spread(spark.read.schema(RATING_LINES_SCHEMA).parquet(path))
 
 
 def read_text_export(spark: SparkSession, path: str) -> DataFrame:

@@ -115,6 +115,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least the cluster's parallelism before heavy row work.
+
+    A small table stored as one row group scans as a single task; large inputs
+    already scan as many tasks and are returned unchanged, without a shuffle.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def read_catalog(spark: SparkSession, root: str,
                  names: list[str] | None = None) -> dict[str, DataFrame]:
     """Read several catalog tables (the seven analytical ones by default)."""
