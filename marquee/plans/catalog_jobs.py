@@ -59,17 +59,20 @@ def cascade_delete(spark: SparkSession, root: str, users: tuple[int, ...] = (1,)
             "movies": spark.createDataFrame([(k,) for k in movies], "k bigint")}
     after = I.cascade_delete(tables, keys)
     out = fresh_path(spark, "cascade-delete")
-    rows = []
+    counts = []
     for n in names:
         store.write_table(after[n], f"{out}/{n}")
         kept = store.read_stored(spark, f"{out}/{n}", ANALYTICAL_SCHEMAS[n])
-        rows.append(tables[n].agg(F.count(F.lit(1)).alias("rows_before")).crossJoin(
-            kept.agg(F.count(F.lit(1)).alias("rows_after")))
-            .select(F.lit(n).alias("table_name"), "rows_before", "rows_after"))
-    result = rows[0]
-    for r in rows[1:]:
-        result = result.unionByName(r)
-    return result
+        counts.append(tables[n].agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.lit(n).alias("table_name"), F.lit(True).alias("before"), "rows"))
+        counts.append(kept.agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.lit(n).alias("table_name"), F.lit(False).alias("before"), "rows"))
+    both = counts[0]
+    for c in counts[1:]:
+        both = both.unionByName(c)
+    return both.groupBy("table_name").agg(
+        F.sum(F.when(F.col("before"), F.col("rows"))).alias("rows_before"),
+        F.sum(F.when(~F.col("before"), F.col("rows"))).alias("rows_after"))
 
 
 def resolve_rating_conflicts(spark: SparkSession, root: str) -> DataFrame:
