@@ -48,7 +48,23 @@ def range_bucket(value: Column, n: int | Column, lo: float = 0, hi: float = 5) -
     exact = (F.when((approx - 1) * w >= t, approx - 1)
              .when(approx * w < t, approx + 1)
              .otherwise(approx))
-    return F.least(F.greatest(exact - 1, F.lit(0)), last).cast("int")
+    slow = F.least(F.greatest(exact - 1, F.lit(0)), last).cast("int")
+    twice_lo, twice_w = Fraction(str(lo)) * 2, width * 2
+    if twice_lo.denominator != 1 or twice_w.denominator != 1:
+        return slow
+    # Half steps (the usual ratings) in whole numbers: 2v is exact in binary, so with
+    # a = (2v - 2lo) * n and b = 2(hi - lo), ceil(a / b) is integer arithmetic:
+    # a - (a mod b) is a multiple of b, and a remainder adds one.
+    doubled = value * F.lit(2.0)
+    halves = doubled.cast("long") - F.lit(int(twice_lo))
+    n_long = F.lit(n).cast("long") if isinstance(n, int) else n.cast("long")
+    b = F.lit(int(twice_w))
+    a = halves * n_long
+    rest = F.pmod(a, b)
+    ceiling = ((a - rest) / b).cast("long") + F.when(rest > 0, 1).otherwise(0)
+    fast = F.least(F.greatest(ceiling - 1, F.lit(0)), last)
+    whole = (doubled == F.floor(doubled)) & (F.abs(doubled) < F.lit(float(1 << 52)))
+    return F.when(whole, fast.cast("int")).otherwise(slow)
 
 
 def range_bucket_of(x: float, n: int, lo: float = 0, hi: float = 5) -> int:

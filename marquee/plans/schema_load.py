@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.operators import analytics as A
 from marquee.operators import recommend as R
@@ -82,7 +83,11 @@ def load_movie_schema(spark: SparkSession, tables: dict[str, DataFrame], out_roo
         for child, col, _, _ in FOREIGN_KEYS:
             if child == name:
                 checks.append(("foreign_key", F.col(f"_has_{col}")))
-        ruled = flagged.withColumn("rule", _first_broken(checks))
+        staged = f"{out_root}/_staging/{name}"
+        store.write_table(flagged.withColumn("rule", _first_broken(checks)).select(*cols, "rule"),
+                          staged, "replace")
+        ruled = spark.read.schema(T.StructType(schema.fields + [T.StructField("rule", T.StringType())])
+                                  ).parquet(staged)
         admitted = ruled.where(F.col("rule").isNull()).select(*cols)
         winners = _latest_per_key(admitted, name)
         store.write_table(winners, f"{out_root}/{name}", mode)

@@ -18,7 +18,8 @@ from marquee.plans import inserts as INS
 from marquee.plans import layouts as L
 from marquee.plans.feed_routing import route_batch, write_batch
 from marquee.sources import store
-from marquee.sources.rating_lines import invalid_lines
+from marquee.sources.rating_lines import parse_lines
+from marquee.sources.tables import spread
 from marquee.streaming.snapshots import publish
 from marquee.streaming.sources import run_available
 
@@ -77,16 +78,27 @@ def append_files(spark: SparkSession, kept: DataFrame, root: str) -> None:
 
 def run_file_layouts(spark: SparkSession, lines: DataFrame, range_root: str,
                      round_robin_root: str, quarantine_root: str, checkpoint: str,
-                     n: int = 5) -> None:
-    """Grow both layouts as export files arrive; invalid lines are quarantined."""
+                     n: int = 5, staging_root: str | None = None) -> None:
+    """Grow both layouts as export files arrive; invalid lines are quarantined.
+
+    Each micro-batch is parsed once into ``staging_root`` (next to the
+    checkpoint by default) and every step reads the parsed lines from there.
+    """
     L.check_n(n)
     ensure_layout(spark, range_root, "range", n)
     ensure_layout(spark, round_robin_root, "round_robin", n)
+    staging = staging_root or f"{checkpoint.rstrip('/')}-staging"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        kept, outside = L.split_export(batch)
-        publish(invalid_lines(batch).unionByName(
+        parsed = store.read_stored(session, write_batch(
+            parse_lines(spread(batch)).select(*L.PARSED_SCHEMA.fieldNames()), staging,
+            f"b{batch_id:012d}"), L.PARSED_SCHEMA)
+        good = parsed.where(F.col("reason").isNull()).drop("reason")
+        ok = L.in_bounds(F.col("rating"), 0, 5)
+        kept, outside = good.where(ok), good.where(~ok)
+        publish(parsed.where(F.col("reason").isNotNull())
+                .select("file_name", "line_no", "line", "reason").unionByName(
             outside.select("file_name", "line_no", "line",
                            F.lit("rating_out_of_range").alias("reason"))),
             quarantine_root, batch_id)
