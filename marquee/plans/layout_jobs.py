@@ -78,15 +78,19 @@ def build_rating_layouts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def range_partition(spark: SparkSession, root: str, n: int = N) -> DataFrame:
+    """The range layout of the export; its descriptor counts the rows left out."""
     out = fresh_path(spark, "range-partition")
-    L.write_layout(L.assign_range(_kept(spark, root), n), out, "range", n)
-    return L.read_layout(spark, out).select("part", "userid", "movieid", "rating")
+    L.partition_export(spark, _lines_path(root), f"{out}/layout", "range", n,
+                       parsed_path=f"{out}/parsed")
+    return L.read_layout(spark, f"{out}/layout").select("part", "userid", "movieid", "rating")
 
 
 def round_robin_partition(spark: SparkSession, root: str, n: int = N) -> DataFrame:
+    """The round-robin layout of the export; its descriptor holds n and the next slot."""
     out = fresh_path(spark, "round-robin-partition")
-    L.write_layout(L.assign_round_robin(_kept(spark, root), n), out, "round_robin", n)
-    return L.read_layout(spark, out).select("part", "userid", "movieid", "rating")
+    L.partition_export(spark, _lines_path(root), f"{out}/layout", "round_robin", n,
+                       parsed_path=f"{out}/parsed")
+    return L.read_layout(spark, f"{out}/layout").select("part", "userid", "movieid", "rating")
 
 
 def modulo_partition(spark: SparkSession, root: str, n: int = N) -> DataFrame:

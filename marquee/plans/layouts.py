@@ -35,6 +35,11 @@ DESCRIPTOR_SCHEMA = T.StructType([
     T.StructField("column", T.StringType()),
     T.StructField("lower", T.DoubleType()),
     T.StructField("upper", T.DoubleType()),
+    # Facts of the build: rows placed, rows left out for their value, and for a
+    # round-robin layout the slot after the build.  Inserts recount stored rows.
+    T.StructField("built_rows", T.LongType()),
+    T.StructField("excluded_rows", T.LongType()),
+    T.StructField("next_part", T.IntegerType()),
 ])
 
 SCHEMES = ("range", "round_robin")
@@ -82,15 +87,21 @@ def assign_round_robin(rows: DataFrame, n: int, order: list[Column] | None = Non
 
 
 def descriptor_frame(spark: SparkSession, scheme: str, n: int, column: str = "rating",
-                     lo: float = 0, hi: float = 5) -> DataFrame:
-    return spark.createDataFrame([(scheme, n, column, float(lo), float(hi))], DESCRIPTOR_SCHEMA)
+                     lo: float = 0, hi: float = 5, built_rows: int = 0,
+                     excluded_rows: int | None = None) -> DataFrame:
+    next_part = built_rows % n if scheme == "round_robin" else None
+    return spark.createDataFrame(
+        [(scheme, n, column, float(lo), float(hi), built_rows, excluded_rows, next_part)],
+        DESCRIPTOR_SCHEMA)
 
 
 def write_layout(rows: DataFrame, root: str, scheme: str, n: int, column: str = "rating",
-                 lo: float = 0, hi: float = 5, mode: str = "create") -> None:
+                 lo: float = 0, hi: float = 5, mode: str = "create",
+                 excluded_rows: int | None = None) -> None:
     """Store rows (with ``part``) as a layout at ``root`` with its descriptor.
 
-    ``create`` fails if ``root`` exists; ``replace`` overwrites it.
+    ``create`` fails if ``root`` exists; ``replace`` overwrites it.  The
+    descriptor records the rows stored and, when given, the rows left out.
     """
     if scheme not in SCHEMES:
         raise ValueError(f"unknown scheme {scheme!r}")
@@ -99,7 +110,8 @@ def write_layout(rows: DataFrame, root: str, scheme: str, n: int, column: str =
     spark = rows.sparkSession
     (rows.select(*LAYOUT_SCHEMA.fieldNames())
      .write.mode(store.save_mode(mode)).partitionBy("part").parquet(root))
-    descriptor_frame(spark, scheme, n, column, lo, hi).coalesce(1).write.mode(
+    built = spark.read.schema(LAYOUT_SCHEMA).parquet(root).count()
+    descriptor_frame(spark, scheme, n, column, lo, hi, built, excluded_rows).coalesce(1).write.mode(
         "errorifexists").parquet(f"{root}/_layout")
 
 
@@ -176,6 +188,25 @@ def parse_once(spark: SparkSession, input_path: str, parsed_path: str) -> DataFr
     return store.read_stored(spark, parsed_path, PARSED_SCHEMA)
 
 
+def partition_export(spark: SparkSession, input_path: str, root: str, scheme: str, n: int = 5,
+                     mode: str = "create", lo: float = 0, hi: float = 5,
+                     parsed_path: str | None = None) -> dict[str, int]:
+    """Build one layout (range or round robin) of an export; return row counts.
+
+    Returns ``placed`` (rows stored) and ``excluded`` (valid lines rated
+    outside [lo, hi]); both are also recorded in the layout's descriptor.
+    """
+    check_n(n)
+    parsed = parse_once(spark, input_path, parsed_path or f"{root.rstrip('/')}.parsed"
+                        ).where(F.col("reason").isNull()).drop("reason")
+    ok = in_bounds(F.col("rating"), lo, hi)
+    kept, outside = parsed.where(ok), parsed.where(~ok)
+    excluded = outside.count()
+    placed = assign_range(kept, n, lo, hi) if scheme == "range" else assign_round_robin(kept, n)
+    write_layout(placed, root, scheme, n, "rating", lo, hi, mode, excluded)
+    return {"placed": read_descriptor(spark, root)["built_rows"], "excluded": excluded}
+
+
 def build_rating_layouts(spark: SparkSession, input_path: str, range_root: str,
                          round_robin_root: str, n: int = 5, base_path: str | None = None,
                          rejects_path: str | None = None, mode: str = "create",
@@ -193,9 +224,11 @@ def build_rating_layouts(spark: SparkSession, input_path: str, range_root: str,
                         ).where(F.col("reason").isNull()).drop("reason")
     ok = in_bounds(F.col("rating"), lo, hi)
     kept, outside = parsed.where(ok), parsed.where(~ok)
-    write_layout(assign_range(kept, n, lo, hi), range_root, "range", n, "rating", lo, hi, mode)
+    excluded = outside.count()
+    write_layout(assign_range(kept, n, lo, hi), range_root, "range", n, "rating", lo, hi, mode,
+                 excluded)
     write_layout(assign_round_robin(kept, n), round_robin_root, "round_robin", n,
-                 "rating", lo, hi, mode)
+                 "rating", lo, hi, mode, excluded)
     paths = {"range": range_root, "round_robin": round_robin_root}
     if base_path:
         store.write_table(kept.select("userid", "movieid", "rating"), base_path,

@@ -20,7 +20,7 @@ from marquee.operators import recommend as R
 from marquee.operators.integrity import conform
 from marquee.sources import store
 from marquee.sources.tables import (ANALYTICAL_SCHEMAS, FOREIGN_KEYS, PARENT_TABLES, PRIMARY_KEYS,
-                                    TABLE_ORDER, TEXT_COLUMNS)
+                                    TABLE_ORDER)
 
 
 def _first_broken(checks: list[tuple[str, object]]):

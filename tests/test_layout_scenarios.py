@@ -158,3 +158,21 @@ def test_round_robin_inserts_advance(spark, built):
                                         _feed(spark, [(i, 100, 1, 3.0)]), built["base"])
         assert [r["part"] for r in routed.collect()] == [expected]
     assert L.read_layout(spark, built["round_robin"]).count() == 23
+
+
+def test_descriptor_records_build_facts(spark, built):
+    rr = L.read_descriptor(spark, built["round_robin"])
+    assert (rr["built_rows"], rr["excluded_rows"], rr["next_part"]) == (20, 0, 0)
+    assert L.read_descriptor(spark, built["range"])["next_part"] is None
+
+
+def test_partition_export_counts_rows_left_out(spark, workdir):
+    # Made-up export: the twenty lines plus two rated outside 0 to 5 and one junk line.
+    extra = [("ratings.dat", 21, "1::900::5.5::1"), ("ratings.dat", 22, "1::901::-1::1"),
+             ("ratings.dat", 23, "junk")]
+    write_lines(spark, workdir, twenty_lines() + extra)
+    counts = L.partition_export(spark, f"{workdir}/rating_lines.parquet", f"{workdir}/rr",
+                                "round_robin", 3)
+    assert counts == {"placed": 20, "excluded": 2}
+    d = L.read_descriptor(spark, f"{workdir}/rr")
+    assert (d["n"], d["next_part"], d["excluded_rows"]) == (3, 2, 2)

@@ -75,3 +75,17 @@ def test_ingest_modes(spark, workdir):
     assert RL.read_loaded(spark, f"{workdir}/t").count() == 2 * good
     RL.ingest(spark, src, f"{workdir}/t", f"{workdir}/q", "replace")
     assert RL.read_loaded(spark, f"{workdir}/t").count() == good
+
+
+def test_raw_text_export_parses_like_the_table(spark, workdir):
+    path = f"{workdir}/raw"
+    import os
+    os.makedirs(path)
+    with open(f"{path}/ratings.dat", "w", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(line for line, _ in CASES if "\n" not in line and "\r" not in line))
+    raw = RL.read_text_export(spark, path)
+    assert {r["file_name"] for r in raw.collect()} == {"ratings.dat"}
+    got = sorted(tuple(r) for r in RL.load_ratings(
+        raw.withColumn("line_no", raw["line"].isNull().cast("long"))).collect())
+    want = sorted(w for line, w in CASES if w is not None and "\r" not in line)
+    assert got == want
