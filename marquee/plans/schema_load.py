@@ -48,10 +48,10 @@ def _latest_per_key(df: DataFrame, table: str) -> DataFrame:
     rest = [c for c in ANALYTICAL_SCHEMAS[table].fieldNames() if c not in key]
     if not rest:
         return df.select(*key).distinct()
-    ordered = ["timestamp"] + [c for c in rest if c != "timestamp"]
-    best = df.groupBy(*key).agg(F.max(F.struct(*ordered)).alias("w"))
-    return best.select(*key, *[F.col(f"w.{c}").alias(c) for c in rest]).select(
-        *ANALYTICAL_SCHEMAS[table].fieldNames())
+    # Rows tied on the greatest timestamp are identical, so max_by picks any of them.
+    aggs = [F.max("timestamp").alias("timestamp")] + [
+        F.max_by(c, "timestamp").alias(c) for c in rest if c != "timestamp"]
+    return df.groupBy(*key).agg(*aggs).select(*ANALYTICAL_SCHEMAS[table].fieldNames())
 
 
 def load_movie_schema(spark: SparkSession, tables: dict[str, DataFrame], out_root: str,
