@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 from marquee.functions.buckets import range_bucket
 from marquee.functions.ordinal import with_ordinal
 from marquee.sources import store
-from marquee.sources.rating_lines import parse_lines, read_lines
+from marquee.sources.rating_lines import PARSED_SCHEMA as RL_PARSED_SCHEMA
+from marquee.sources.rating_lines import parse_lines, parse_to
 
 LAYOUT_SCHEMA = T.StructType([
     T.StructField("userid", T.LongType()),
@@ -165,27 +166,12 @@ def labelled(spark: SparkSession, roots: dict[str, str]) -> DataFrame:
     return out
 
 
-PARSED_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("line", T.StringType()),
-    T.StructField("userid", T.LongType()),
-    T.StructField("movieid", T.LongType()),
-    T.StructField("rating", T.DoubleType()),
-    T.StructField("reason", T.StringType()),
-])
+PARSED_SCHEMA = RL_PARSED_SCHEMA
 
 
 def parse_once(spark: SparkSession, input_path: str, parsed_path: str) -> DataFrame:
-    """Parse every export line once into a stored table (``reason`` null when valid).
-
-    Later steps filter this table instead of parsing the text again, and it
-    cuts the lineage back to the raw lines.  Writing all lines keeps the parse a
-    plain projection, so no filter drags it back into the scan tasks.
-    """
-    parsed = parse_lines(read_lines(spark, input_path))
-    store.write_table(parsed.select(*PARSED_SCHEMA.fieldNames()), parsed_path, "create")
-    return store.read_stored(spark, parsed_path, PARSED_SCHEMA)
+    """Parse every export line once into a stored table; see ``rating_lines.parse_to``."""
+    return parse_to(spark, input_path, parsed_path)
 
 
 def partition_export(spark: SparkSession, input_path: str, root: str, scheme: str, n: int = 5,

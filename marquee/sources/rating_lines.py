@@ -11,8 +11,11 @@ scan's generated code.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.sources import store
 from marquee.sources.tables import LOADED_RATINGS_SCHEMA, RATING_LINES_SCHEMA, spread
@@ -71,17 +74,45 @@ def read_text_export(spark: SparkSession, path: str) -> DataFrame:
                                         F.col("value").alias("line"))
 
 
+PARSED_SCHEMA = T.StructType(RATING_LINES_SCHEMA.fields + [
+    T.StructField("userid", T.LongType()),
+    T.StructField("movieid", T.LongType()),
+    T.StructField("rating", T.DoubleType()),
+    T.StructField("reason", T.StringType()),
+])
+
+
+def parse_to(spark: SparkSession, input_path: str, parsed_path: str) -> DataFrame:
+    """Parse every export line once into a stored table (``reason`` null when valid).
+
+    Later steps filter this table instead of parsing again.  Storing all lines
+    keeps the parse a plain projection, so no filter pulls it back into the
+    scan tasks of a small input, and one parse decides each line's fate.
+    """
+    store.write_table(parse_lines(read_lines(spark, input_path)).select(
+        *PARSED_SCHEMA.fieldNames()), parsed_path, "create")
+    return store.read_stored(spark, parsed_path, PARSED_SCHEMA)
+
+
 def ingest(spark: SparkSession, input_path: str, table_path: str, quarantine_path: str,
-           mode: str = "create") -> DataFrame:
+           mode: str = "create", parsed_path: str | None = None) -> DataFrame:
     """Load an export into a stored ratings table and quarantine unparsable lines.
 
     Valid lines are written to ``table_path`` in ``mode`` (create, replace or
     append; create fails if the table exists).  Invalid lines, with their
-    reason, replace the quarantine table.  Returns the quarantined lines.
+    reason, replace the quarantine table.  The parsed lines are kept at
+    ``parsed_path`` (next to the quarantine by default).  Returns the
+    quarantined lines.
     """
-    lines = read_lines(spark, input_path)
-    store.write_table(load_ratings(lines), table_path, mode)
-    store.write_table(invalid_lines(lines), quarantine_path, "replace")
+    store.save_mode(mode)
+    if mode == "create" and store.exists(spark, table_path):
+        raise FileExistsError(f"table already exists: {table_path}")
+    parsed = parse_to(spark, input_path, parsed_path or f"{quarantine_path.rstrip('/')}.parsed-"
+                      f"{uuid.uuid4().hex[:12]}")
+    valid = F.col("reason").isNull()
+    store.write_table(parsed.where(valid).select("userid", "movieid", "rating"), table_path, mode)
+    store.write_table(parsed.where(~valid).select("file_name", "line_no", "line", "reason"),
+                      quarantine_path, "replace")
     return spark.read.parquet(quarantine_path)
 
 
