@@ -40,13 +40,10 @@ def built_layouts(spark: SparkSession, root: str, n: int = N, name: str = "layou
     return paths
 
 
-def _kept(spark: SparkSession, root: str, paths: dict | None = None) -> DataFrame:
-    """K: parsed lines rated inside the bounds, from a build's parsed table if given."""
-    if paths is not None:
-        parsed = store.read_stored(spark, f"{paths['work']}/parsed", L.PARSED_SCHEMA)
-        return parsed.where(F.col("reason").isNull() & L.in_bounds(F.col("rating"), 0, 5))
-    kept, _ = L.split_export(RL.read_lines(spark, _lines_path(root)))
-    return kept
+def _kept(spark: SparkSession, paths: dict) -> DataFrame:
+    """K: the build's parsed lines that are valid and rated inside the bounds."""
+    parsed = store.read_stored(spark, f"{paths['work']}/parsed", L.PARSED_SCHEMA)
+    return parsed.where(F.col("reason").isNull() & L.in_bounds(F.col("rating"), 0, 5))
 
 
 def load_ratings(spark: SparkSession, root: str, mode: str = "create") -> DataFrame:
@@ -150,7 +147,7 @@ def partition_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def verify_partitions(spark: SparkSession, root: str) -> DataFrame:
     paths = built_layouts(spark, root)
-    kept = _kept(spark, root, paths)
+    kept = _kept(spark, paths)
     layouts = {s: (L.read_layout(spark, paths[s]), L.read_descriptor(spark, paths[s])["n"])
                for s in ("range", "round_robin")}
     return AU.verify_partitions(spark, kept, layouts)

@@ -66,14 +66,6 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file at ``path`` (fails if it already exists)."""
-    fs, hpath, _ = _fs(spark, path)
-    out = fs.create(hpath, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
 def committed(spark: SparkSession, folder: str) -> bool:
     """Whether the Spark job that wrote ``folder`` committed."""
     return exists(spark, f"{folder}/{SUCCESS}")
