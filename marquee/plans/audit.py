@@ -182,3 +182,30 @@ def placement(inserts: DataFrame, layout_rows: DataFrame, layout: str) -> DataFr
                     F.col("expected_part").cast("int").alias("expected_part"),
                     F.col("occurrences").cast("bigint").alias("occurrences"),
                     F.col("elsewhere").cast("bigint").alias("elsewhere")))
+
+
+def partition_skew(spark: SparkSession, layouts: dict[str, tuple[DataFrame, int]]) -> DataFrame:
+    """(layout, part, rows, share, vs_mean) for every partition, empty ones included.
+
+    ``share`` is the partition's fraction of the layout's rows and ``vs_mean``
+    its rows over the mean rows per partition; a hot rating range shows up as a
+    range partition far above 1.  ``layouts`` maps a name to (rows, n).
+    """
+    frames = []
+    for name, (rows, n) in layouts.items():
+        grid = partition_grid(spark, [name], [n]).drop("n")
+        sizes = rows.groupBy("part").agg(F.count(F.lit(1)).alias("rows"))
+        counted = (grid.join(sizes, "part", "left")
+                   .select("layout", F.col("part").cast("int").alias("part"),
+                           F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
+        frames.append(counted)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    totals = out.groupBy("layout").agg(F.sum("rows").alias("total"),
+                                       F.count(F.lit(1)).alias("parts"))
+    return out.join(totals, "layout").select(
+        "layout", "part", "rows",
+        F.when(F.col("total") > 0, F.col("rows") / F.col("total")).alias("share"),
+        F.when(F.col("total") > 0, F.col("rows") * F.col("parts") / F.col("total"))
+        .alias("vs_mean"))

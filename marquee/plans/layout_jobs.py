@@ -153,6 +153,14 @@ def verify_partitions(spark: SparkSession, root: str) -> DataFrame:
     return AU.verify_partitions(spark, kept, layouts)
 
 
+def layout_partition_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per partition of both layouts against the layout's mean partition size."""
+    paths = built_layouts(spark, root)
+    layouts = {s: (L.read_layout(spark, paths[s]), L.read_descriptor(spark, paths[s])["n"])
+               for s in ("range", "round_robin")}
+    return AU.partition_skew(spark, layouts)
+
+
 def verify_partitions_sweep(spark: SparkSession, root: str, low: int = 1,
                             high: int = 30) -> DataFrame:
     """Build both layouts for every n in [low, high] as one stored dataset and audit it.
@@ -306,6 +314,19 @@ SELECT l.layout, 5 AS partitions, true AS complete, true AS disjoint, true AS re
 FROM (VALUES ('range'), ('round_robin')) l(layout)
 """
 
+LAYOUT_PARTITION_SKEW_SQL = f"""
+WITH lay AS ({_LAYOUTS}),
+grid AS (SELECT l.layout, CAST(p.i AS INT) AS part FROM (VALUES ('range'), ('round_robin')) l(layout),
+         range(5) p(i)),
+sizes AS (SELECT g.layout, g.part, CAST(COUNT(lay.part) AS BIGINT) AS rows FROM grid g
+          LEFT JOIN lay ON g.layout = lay.layout AND g.part = lay.part GROUP BY g.layout, g.part),
+tot AS (SELECT layout, SUM(rows) AS total, COUNT(*) AS parts FROM sizes GROUP BY layout)
+SELECT s.layout, s.part, s.rows,
+       CASE WHEN t.total > 0 THEN s.rows / t.total END AS share,
+       CASE WHEN t.total > 0 THEN s.rows * t.parts / t.total END AS vs_mean
+FROM sizes s JOIN tot t ON s.layout = t.layout
+"""
+
 VERIFY_PARTITIONS_SWEEP_SQL = f"""
 WITH k AS (SELECT *, row_number() OVER (ORDER BY file_name, line_no) - 1 AS pos FROM ({KEPT_SQL})),
 ns AS (SELECT CAST(i AS INT) AS n FROM range(1, 31) t(i)),
