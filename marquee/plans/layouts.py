@@ -145,9 +145,13 @@ def committed_batches(spark: SparkSession, root: str) -> list[str]:
             if name.startswith("batch=") and store.committed(spark, f"{broot}/{name}")]
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
-    """Rows of all committed batches of a table in one scan, or None if there are none."""
-    names = committed_batches(spark, root)
+def read_batches(spark: SparkSession, root: str, schema: T.StructType,
+                 names: list[str] | None = None) -> DataFrame | None:
+    """Rows of committed batches of a table in one scan, or None if there are none.
+
+    ``names`` restricts the read to some committed batch folders.
+    """
+    names = committed_batches(spark, root) if names is None else names
     if not names:
         return None
     broot = batch_root(root)

@@ -44,6 +44,16 @@ def stream_merge_rating_inserts(spark: SparkSession, root: str) -> DataFrame:
     return M.read_merged(spark, f"{work}/ratings")
 
 
+def compact_rating_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the ratings table upserted from the feed, then fold its deltas into a snapshot."""
+    work = fresh_path(spark, "compact-rating-deltas")
+    M.init_table(f"{work}/ratings", resolve_rating_conflicts(read_table(spark, root, "ratings")))
+    M.run_merge(spark, feed_stream(spark, table_path(root, "rating_inserts")), f"{work}/ratings",
+                f"{work}/quarantine", f"{work}/checkpoint")
+    M.compact(spark, f"{work}/ratings")
+    return M.read_merged(spark, f"{work}/ratings")
+
+
 def stream_rating_inserts(spark: SparkSession, root: str) -> DataFrame:
     paths = built_layouts(spark, root, name="stream-rating-inserts")
     RT.run_feed_routing(spark, feed_stream(spark, table_path(root, "rating_inserts")),
@@ -76,5 +86,6 @@ GROUP BY m.title
 """
 
 STREAM_MERGE_RATING_INSERTS_SQL = MERGE_RATING_INSERTS_SQL
+COMPACT_RATING_DELTAS_SQL = MERGE_RATING_INSERTS_SQL
 STREAM_RATING_INSERTS_SQL = APPLY_RATING_INSERTS_SQL
 STREAM_RATING_FILES_TO_LAYOUTS_SQL = BUILD_RATING_LAYOUTS_SQL

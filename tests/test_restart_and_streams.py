@@ -139,3 +139,28 @@ def test_files_to_layouts_across_restarts(spark, tmp_path):
                             roots["range"], roots["round_robin"], str(tmp_path / "q"),
                             str(tmp_path / "c"))
     assert _rows(spark, roots) == want
+
+
+def test_compaction_keeps_the_merged_table(spark, tmp_path):
+    base = spark.createDataFrame([(100, 2, None, 1), (101, 4, None, 1)],
+                                 ANALYTICAL_SCHEMAS["ratings"])
+    base = base.withColumn("rating", F.lit(2.0).cast("decimal(2,1)")).select(
+        *ANALYTICAL_SCHEMAS["ratings"].fieldNames())
+    valid, _ = D.split_inserts(_feed_df(spark))
+    want = sorted(tuple(r) for r in D.merge_rating_inserts(base, valid).collect())
+    root = str(tmp_path / "table")
+    M.init_table(root, base)
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    chunks = [FEED[:3], FEED[3:8], FEED[8:]]
+    for i, chunk in enumerate(chunks):
+        # Files arrive one at a time; compact after the second.
+        _feed_df(spark, chunk).coalesce(1).write.parquet(f"{landing}/f{i}")
+        M.run_merge(spark, feed_stream(spark, f"{landing}/f*/*.parquet"), root,
+                    str(tmp_path / "q"), str(tmp_path / "c"))
+        if i == 1:
+            assert M.compact(spark, root) == 1
+            assert M.compact(spark, root) == 1
+    assert sorted(tuple(r) for r in M.read_merged(spark, root).collect()) == want
+    M.compact(spark, root)
+    assert sorted(tuple(r) for r in M.read_merged(spark, root).collect()) == want
