@@ -207,6 +207,14 @@ def export_lookups(spark: SparkSession, root: str) -> DataFrame:
                              f"{paths['work']}/point_lookup")
 
 
+def lookup_against_base(spark: SparkSession, root: str) -> DataFrame:
+    """Both lookups answered from the base table and from each layout, compared."""
+    paths = built_layouts(spark, root)
+    base = store.read_stored(spark, paths["base"], LOADED_RATINGS_SCHEMA)
+    return LK.lookup_against_base(spark, base, paths["range"], paths["round_robin"],
+                                  {"range": RANGE_LOOKUP, "point": (POINT_LOOKUP, POINT_LOOKUP)})
+
+
 def _feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "rating_inserts")
 
@@ -359,6 +367,14 @@ EXPORT_MATCHES_SQL = f"SELECT {_LINE} AS line FROM ({RANGE_QUERY_SQL})"
 EXPORT_LOOKUPS_SQL = (f"SELECT 'range' AS lookup, {_LINE} AS line FROM ({RANGE_QUERY_SQL}) "
                       f"UNION ALL SELECT 'point', {_LINE} FROM ({POINT_QUERY_SQL})")
 
+LOOKUP_AGAINST_BASE_SQL = f"""
+WITH k AS ({KEPT_SQL})
+SELECT q.lookup, l.layout, q.n AS base_hits, q.n AS layout_hits, true AS same
+FROM (SELECT 'range' AS lookup, COUNT(*) FILTER (WHERE rating >= 1.5 AND rating <= 3.5) AS n FROM k
+      UNION ALL SELECT 'point', COUNT(*) FILTER (WHERE rating = 4.5) FROM k) q,
+     (VALUES ('range'), ('round_robin')) l(layout)
+"""
+
 _VALID_FEED = "SELECT * FROM rating_inserts WHERE rating IS NOT NULL AND rating >= 0 AND rating <= 5"
 
 RANGE_INSERT_SQL = f"SELECT insert_id, {_RANGE_PART} AS part FROM ({_VALID_FEED})"

@@ -90,3 +90,36 @@ def export_lookups(spark: SparkSession, range_root: str, round_robin_root: str,
     return (read_lines_back(spark, range_path).select(F.lit("range").alias("lookup"), "line")
             .unionByName(read_lines_back(spark, point_path)
                          .select(F.lit("point").alias("lookup"), "line")))
+
+
+def lookup_against_base(spark: SparkSession, base: DataFrame, range_root: str,
+                        round_robin_root: str, lookups: dict[str, tuple[float, float]]
+                        ) -> DataFrame:
+    """(lookup, layout, base_hits, layout_hits, same) for each lookup and layout.
+
+    Each lookup is answered from the unpartitioned base rows and from each
+    layout; ``same`` says the two answers are equal as multisets of rows.
+    """
+    from marquee.plans.audit import multiset_audit
+    frames = []
+    for name, (lo, hi) in lookups.items():
+        check_bounds(lo, hi)
+        r = F.col("rating")
+        want = base.where((r >= F.lit(lo)) & (r <= F.lit(hi))).select("userid", "movieid", "rating")
+        total = want.count()
+        hits = {"range": range_rows(spark, range_root, lo, hi),
+                "round_robin": round_robin_rows(spark, round_robin_root, lo, hi)}
+        for layout, rows in hits.items():
+            tagged = rows.select(F.lit(name).alias("lookup"), F.lit(layout).alias("layout"),
+                                 "userid", "movieid", "rating")
+            audited = multiset_audit(want, tagged, ["lookup", "layout"])
+            keys = spark.createDataFrame([(name, layout)], "lookup string, layout string")
+            frames.append(keys.join(audited, ["lookup", "layout"], "left").select(
+                "lookup", "layout", F.lit(total).cast("bigint").alias("base_hits"),
+                F.coalesce("stored_rows", F.lit(0)).cast("bigint").alias("layout_hits"),
+                ((F.coalesce("matched", F.lit(0)) == F.lit(total))
+                 & (F.coalesce("surplus", F.lit(0)) == 0)).alias("same")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -176,3 +176,22 @@ def test_partition_export_counts_rows_left_out(spark, workdir):
     assert counts == {"placed": 20, "excluded": 2}
     d = L.read_descriptor(spark, f"{workdir}/rr")
     assert (d["n"], d["next_part"], d["excluded_rows"]) == (3, 2, 2)
+
+
+def test_lookup_against_base_spots_a_planted_row(spark, built):
+    base = spark.read.schema("userid long, movieid long, rating double").parquet(built["base"])
+    lookups = {"range": (1.5, 3.5), "point": (4.5, 4.5)}
+    clean = {(r["lookup"], r["layout"]): (r["base_hits"], r["layout_hits"], r["same"]) for r in
+             LK.lookup_against_base(spark, base, built["range"], built["round_robin"],
+                                    lookups).collect()}
+    assert clean == {("range", "range"): (9, 9, True), ("range", "round_robin"): (9, 9, True),
+                     ("point", "range"): (1, 1, True), ("point", "round_robin"): (1, 1, True)}
+    # A made-up stray copy of movie 185 written into the round-robin layout.
+    stray = spark.createDataFrame([(1, 185, 4.5, 3)], "userid long, movieid long, rating double, "
+                                                      "part int")
+    INS.append_to_layout(stray, built["round_robin"])
+    after = {(r["lookup"], r["layout"]): r["same"] for r in
+             LK.lookup_against_base(spark, base, built["range"], built["round_robin"],
+                                    lookups).collect()}
+    assert after == {("range", "range"): True, ("range", "round_robin"): True,
+                     ("point", "range"): True, ("point", "round_robin"): False}
