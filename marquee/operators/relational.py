@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.ordinal import with_ordinal
@@ -35,13 +35,55 @@ def sort_table(df: DataFrame, key: str, position: str | None = None,
     ``position`` set, each row also gets its 0-based place in that order.
     """
     data = df.where(F.col(key).isNotNull()) if drop_nulls else df
-    order = [F.col(key).asc_nulls_last()] + [F.col(c).asc_nulls_last()
-                                             for c in df.columns if c != key]
+    order = sort_order(df, key)
     if position is None:
         return data.orderBy(*order)
     return with_ordinal(data, order, position)
 
 
+def sort_order(df: DataFrame, key: str) -> list:
+    """Ascending on ``key`` with nulls last, the other columns breaking ties."""
+    return [F.col(key).asc_nulls_last()] + [F.col(c).asc_nulls_last()
+                                           for c in df.columns if c != key]
+
+
+def write_sorted(df: DataFrame, key: str, path: str, partitions: int | None = None,
+                 drop_nulls: bool = False) -> None:
+    """Store ``df`` sorted on ``key`` (nulls last): range-partitioned, each file in order.
+
+    The tie-breaking columns make the order total apart from identical rows, so
+    the range partitioning splits even a value held by many rows.
+    """
+    data = df.where(F.col(key).isNotNull()) if drop_nulls else df
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = sort_order(df, key)
+    data.repartitionByRange(n, *order).sortWithinPartitions(*order).write.mode(
+        "errorifexists").parquet(path)
+
+
+def read_sorted(spark, path: str, schema, key: str, position: str = "position") -> DataFrame:
+    """A table stored by ``write_sorted``, with each row's 0-based place in the order.
+
+    Files are ordered by their first row (then by name, which follows write
+    order), counted (one row per file), and a running sum over that small table
+    gives each file's offset; a row adds its index within its file.
+    """
+    df = spark.read.schema(schema).parquet(path)
+    tagged = df.select("*", F.col("_metadata.file_name").alias("_file"),
+                       F.col("_metadata.row_index").alias("_row"))
+    cols = [c for c in schema.fieldNames() if c != key]
+    first_key = F.struct(*[x for c in [key] + cols
+                           for x in (F.col(c).isNull().alias(f"_n_{c}"), F.col(c).alias(c))])
+    files = tagged.groupBy("_file").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min(F.when(F.col("_row") == 0, first_key)).alias("_first"))
+    before = Window.orderBy("_first", "_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0))
+                           .alias("_off"))
+    return tagged.join(F.broadcast(offsets), "_file").select(
+        *schema.fieldNames(), (F.col("_off") + F.col("_row")).alias(position))
+
+
 def key_bounds(columns: list[DataFrame], n: int = 5) -> DataFrame:
     """One row (min_value, max_value, step) over the first column of each frame.
 

@@ -120,11 +120,11 @@ def join_box_office_genres(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parallel_sort(spark: SparkSession, root: str, key: str = "rating") -> DataFrame:
-    """Ratings in ascending ``key`` order, stored sorted; rows carry their position."""
+    """Ratings stored in ascending ``key`` order; read back with each row's position."""
     ratings = read_table(spark, root, "ratings")
-    ordered = REL.sort_table(ratings, key, position="position")
-    store.write_table(ordered.drop("position"), fresh_path(spark, "parallel-sort"))
-    return ordered
+    out = fresh_path(spark, "parallel-sort")
+    REL.write_sorted(ratings, key, out)
+    return REL.read_sorted(spark, out, ratings.schema, key, "position")
 
 
 def key_bounds(spark: SparkSession, root: str, n: int = 5) -> DataFrame:

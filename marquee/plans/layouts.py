@@ -60,17 +60,6 @@ def in_bounds(c: Column, lo: float, hi: float) -> Column:
     return c.isNotNull() & (c >= F.lit(lo)) & (c <= F.lit(hi))
 
 
-def split_export(lines: DataFrame, lo: float = 0, hi: float = 5) -> tuple[DataFrame, DataFrame]:
-    """(kept, out_of_range) valid export lines, with file_name and line_no for order.
-
-    Kept lines have lo <= rating <= hi; the others parse but cannot be placed.
-    """
-    valid = parse_lines(lines).where(F.col("reason").isNull()).select(
-        "file_name", "line_no", "line", "userid", "movieid", "rating")
-    ok = in_bounds(F.col("rating"), lo, hi)
-    return valid.where(ok), valid.where(~ok)
-
-
 def assign_range(rows: DataFrame, n: int, lo: float = 0, hi: float = 5,
                  column: str = "rating") -> DataFrame:
     """Rows plus ``part``: the right-closed equal-width range holding ``column``."""

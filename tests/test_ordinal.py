@@ -25,3 +25,25 @@ def test_ordinal_matches_sorted_enumeration(spark):
 def test_ordinal_of_empty_input(spark):
     df = spark.createDataFrame([], "a long")
     assert with_ordinal(df, [F.col("a").asc()], "k").count() == 0
+
+
+def test_stored_sort_positions_follow_the_order(spark, tmp_path):
+    from marquee.operators.relational import read_sorted, write_sorted
+    rnd = random.Random(3)
+    # A hot value held by most rows, nulls, and exact repeats.
+    rows = [(rnd.choice([None, 1.0, 2.0, 4.0, 4.0, 4.0, 4.0, 5.0]), rnd.randint(0, 50), i % 7)
+            for i in range(3000)]
+    rows += rows[:100]
+    df = spark.createDataFrame(rows, "r double, u long, t long")
+    for parts, name in [(6, "a"), (1, "b")]:
+        write_sorted(df, "r", str(tmp_path / name), parts)
+        got = sorted(read_sorted(spark, str(tmp_path / name), df.schema, "r").collect(),
+                     key=lambda x: x["position"])
+        assert [x["position"] for x in got] == list(range(len(rows)))
+        keyed = [((x["r"] is None, x["r"] or 0), x["u"], x["t"]) for x in got]
+        assert keyed == sorted(keyed)
+        def order(v):
+            return (v[0] is None, v[0] or 0, v[1], v[2])
+        assert sorted((tuple(x)[:3] for x in got), key=order) == sorted(rows, key=order)
+    write_sorted(df.limit(0), "r", str(tmp_path / "empty"))
+    assert read_sorted(spark, str(tmp_path / "empty"), df.schema, "r").count() == 0
