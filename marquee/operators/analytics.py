@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.joins import bounded_broadcast
+
 # Decimal type wide enough to sum ratings over any number of rows.
 SUM_TYPE = "decimal(38,1)"
 
@@ -38,7 +40,7 @@ def user_ratings(ratings: DataFrame, user: int = 1) -> DataFrame:
 def genre_movie_ids(hasagenre: DataFrame, genres: DataFrame, genre: str) -> DataFrame:
     """Distinct movieids linked to any genre id whose name equals ``genre`` exactly."""
     ids = genres.where(F.col("name") == F.lit(genre)).select("genreid")
-    return (hasagenre.join(F.broadcast(ids), "genreid", "left_semi")
+    return (hasagenre.join(bounded_broadcast(ids), "genreid", "left_semi")
             .select("movieid").distinct())
 
 

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.joins import bounded_broadcast
 from marquee.functions.ordinal import with_ordinal
 
+# Largest per-file offsets table shipped to every task when numbering a sorted table.
+MAX_BROADCAST_FILES = 1_000_000
+
 
 def suffixed_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                   suffix: str = "1") -> DataFrame:
@@ -80,7 +84,8 @@ def read_sorted(spark, path: str, schema, key: str, position: str = "position")
     before = Window.orderBy("_first", "_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0))
                            .alias("_off"))
-    return tagged.join(F.broadcast(offsets), "_file").select(
+    # One row per file: bounded by the range partitions written, and checked.
+    return tagged.join(bounded_broadcast(offsets, MAX_BROADCAST_FILES), "_file").select(
         *schema.fieldNames(), (F.col("_off") + F.col("_row")).alias(position))
 
 
