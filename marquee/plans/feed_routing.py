@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from marquee.functions.ordinal import with_ordinal
 from marquee.plans import inserts as INS
-from marquee.plans.layouts import batch_root, committed_batches, read_batches, read_layout
+from marquee.plans.layouts import batch_root, committed_batches, read_layout
 from marquee.sources import store
-from marquee.sources.tables import LOADED_RATINGS_SCHEMA
 
 DEFAULT_CHUNK = 1_000_000
 
@@ -40,13 +39,6 @@ def write_batch(df: DataFrame, root: str, tag: str, partition_by: list[str] | No
     return path
 
 
-def read_base(spark: SparkSession, base_path: str) -> DataFrame:
-    """The base ratings table with its committed batches."""
-    base = store.read_stored(spark, base_path, LOADED_RATINGS_SCHEMA)
-    extra = read_batches(spark, base_path, LOADED_RATINGS_SCHEMA)
-    return base if extra is None else base.unionByName(extra)
-
-
 def route_batch(spark: SparkSession, targets: dict[str, str], valid: DataFrame) -> None:
     """Apply valid inserts (any order) to every target that has not applied them yet.
 

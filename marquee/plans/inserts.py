@@ -10,6 +10,8 @@ count and never kept in a counter that could go stale.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,14 +54,25 @@ def round_robin_targets(spark: SparkSession, root: str, valid: DataFrame,
         "part", F.pmod(F.col("_j") + F.lit(stored), F.lit(d["n"])).cast("int")).drop("_j")
 
 
+def _batch_path(root: str) -> str:
+    return f"{root}/_batches/batch=ins_{uuid.uuid4().hex[:12]}"
+
+
 def append_to_layout(routed: DataFrame, root: str) -> None:
-    """Append routed rows to their partitions of the layout at ``root``."""
-    (routed.select("userid", "movieid", "rating", "part")
-     .write.mode("append").partitionBy("part").parquet(root))
+    """Append routed rows to the layout at ``root`` as one committed batch.
+
+    The rows go to a batch folder of their own, partitioned by ``part``; the
+    layout's readers see them only once the write job committed, so a stopped
+    insert never leaves part of a batch visible.
+    """
+    store.write_table(routed.select("userid", "movieid", "rating", "part"), _batch_path(root),
+                      "create", ["part"])
 
 
 def append_to_base(valid: DataFrame, base_path: str) -> None:
-    store.write_table(valid.select("userid", "movieid", "rating"), base_path, "append")
+    """Append valid inserts to the base table as one committed batch."""
+    store.write_table(valid.select("userid", "movieid", "rating"), _batch_path(base_path),
+                      "create")
 
 
 def range_insert(spark: SparkSession, root: str, inserts: DataFrame,

@@ -131,7 +131,7 @@ def reconstruct(spark: SparkSession, root: str) -> DataFrame:
 def partition_counts(spark: SparkSession, root: str) -> DataFrame:
     """Expected against stored rows for every partition of both layouts."""
     paths = built_layouts(spark, root)
-    kept = store.read_stored(spark, paths["base"], LOADED_RATINGS_SCHEMA)
+    kept = L.read_base(spark, paths["base"])
     n = L.read_descriptor(spark, paths["range"])["n"]
     expected_range = L.assign_range(kept, n).select(F.lit("range").alias("layout"), "part")
     rr_expected = AU.round_robin_expected(spark, kept.count(), n)
@@ -210,7 +210,7 @@ def export_lookups(spark: SparkSession, root: str) -> DataFrame:
 def lookup_against_base(spark: SparkSession, root: str) -> DataFrame:
     """Both lookups answered from the base table and from each layout, compared."""
     paths = built_layouts(spark, root)
-    base = store.read_stored(spark, paths["base"], LOADED_RATINGS_SCHEMA)
+    base = L.read_base(spark, paths["base"])
     return LK.lookup_against_base(spark, base, paths["range"], paths["round_robin"],
                                   {"range": RANGE_LOOKUP, "point": (POINT_LOOKUP, POINT_LOOKUP)})
 

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from marquee.functions.buckets import range_bucket
 from marquee.functions.ordinal import with_ordinal
 from marquee.sources import store
+from marquee.sources.tables import LOADED_RATINGS_SCHEMA
 from marquee.sources.rating_lines import PARSED_SCHEMA as RL_PARSED_SCHEMA
 from marquee.sources.rating_lines import parse_lines, parse_to
 
@@ -148,6 +149,13 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType,
             .parquet(*[f"{broot}/{n}" for n in names]).select(*schema.fieldNames()))
 
 
+def read_base(spark: SparkSession, base_path: str) -> DataFrame:
+    """The base ratings table with its committed insert batches."""
+    base = store.read_stored(spark, base_path, LOADED_RATINGS_SCHEMA)
+    extra = read_batches(spark, base_path, LOADED_RATINGS_SCHEMA)
+    return base if extra is None else base.unionByName(extra)
+
+
 def labelled(spark: SparkSession, roots: dict[str, str]) -> DataFrame:
     """(layout, part, userid, movieid, rating) over several layouts."""
     frames = [read_layout(spark, path).select(F.lit(name).alias("layout"), "part", "userid",

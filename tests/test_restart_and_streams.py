@@ -69,7 +69,7 @@ def test_restart_after_stops_equals_one_run(spark, tmp_path):
     FR.apply_feed_resumable(*args, chunk_size=3)
     FR.apply_feed_resumable(*args, chunk_size=3)
     assert _rows(spark, paths) == want
-    base = FR.read_base(spark, paths["base"]).count()
+    base = L.read_base(spark, paths["base"]).count()
     assert base == 20 + sum(1 for _, _, _, r in FEED if r is not None and 0 <= r <= 5)
 
 
