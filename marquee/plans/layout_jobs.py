@@ -30,12 +30,18 @@ def _lines_path(root: str) -> str:
     return table_path(root, "rating_lines")
 
 
-def built_layouts(spark: SparkSession, root: str, n: int = N, name: str = "layouts") -> dict:
-    """Build both layouts, the base table and the rejects of the export under a new folder."""
+def built_layouts(spark: SparkSession, root: str, n: int = N, name: str = "layouts",
+                  with_base: bool = True) -> dict:
+    """Build both layouts of the export under a new folder.
+
+    With ``with_base`` the placed rows are also stored as the base table and the
+    out-of-range lines as rejects; jobs that only read the layouts skip both.
+    """
     work = fresh_path(spark, name)
+    extra = {"base_path": f"{work}/base", "rejects_path": f"{work}/rejects"} if with_base else {}
     paths = L.build_rating_layouts(
         spark, _lines_path(root), f"{work}/range", f"{work}/round_robin", n,
-        base_path=f"{work}/base", rejects_path=f"{work}/rejects", parsed_path=f"{work}/parsed")
+        parsed_path=f"{work}/parsed", **extra)
     paths["work"] = work
     return paths
 
@@ -70,7 +76,7 @@ def materialize(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_rating_layouts(spark: SparkSession, root: str) -> DataFrame:
-    paths = built_layouts(spark, root)
+    paths = built_layouts(spark, root, with_base=False)
     return L.labelled(spark, {"range": paths["range"], "round_robin": paths["round_robin"]})
 
 
@@ -102,7 +108,7 @@ def modulo_partition(spark: SparkSession, root: str, n: int = N) -> DataFrame:
 
 def describe_range_layout(spark: SparkSession, root: str) -> DataFrame:
     """(part, lower, upper) of every range partition, from the stored descriptor."""
-    paths = built_layouts(spark, root)
+    paths = built_layouts(spark, root, with_base=False)
     d = spark.read.schema(L.DESCRIPTOR_SCHEMA).parquet(f"{paths['range']}/_layout")
     parts = d.select("*", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("part"))
     span = F.col("upper") - F.col("lower")
@@ -114,7 +120,7 @@ def describe_range_layout(spark: SparkSession, root: str) -> DataFrame:
 
 def describe_round_robin_layout(spark: SparkSession, root: str) -> DataFrame:
     """(num_partitions, next_part): n and stored rows mod n."""
-    paths = built_layouts(spark, root)
+    paths = built_layouts(spark, root, with_base=False)
     n = L.read_descriptor(spark, paths["round_robin"])["n"]
     return L.read_layout(spark, paths["round_robin"]).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(n).alias("num_partitions"), F.pmod(F.col("rows"), F.lit(n)).cast("int")
@@ -123,15 +129,15 @@ def describe_round_robin_layout(spark: SparkSession, root: str) -> DataFrame:
 
 def reconstruct(spark: SparkSession, root: str) -> DataFrame:
     """Each layout's stored rows with the partition number dropped, repeats kept."""
-    paths = built_layouts(spark, root)
+    paths = built_layouts(spark, root, with_base=False)
     return L.labelled(spark, {"range": paths["range"], "round_robin": paths["round_robin"]}
                       ).drop("part")
 
 
 def partition_counts(spark: SparkSession, root: str) -> DataFrame:
     """Expected against stored rows for every partition of both layouts."""
-    paths = built_layouts(spark, root)
-    kept = L.read_base(spark, paths["base"])
+    paths = built_layouts(spark, root, with_base=False)
+    kept = _kept(spark, paths)
     n = L.read_descriptor(spark, paths["range"])["n"]
     expected_range = L.assign_range(kept, n).select(F.lit("range").alias("layout"), "part")
     rr_expected = AU.round_robin_expected(spark, kept.count(), n)
@@ -146,7 +152,7 @@ def partition_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def verify_partitions(spark: SparkSession, root: str) -> DataFrame:
-    paths = built_layouts(spark, root)
+    paths = built_layouts(spark, root, with_base=False)
     kept = _kept(spark, paths)
     layouts = {s: (L.read_layout(spark, paths[s]), L.read_descriptor(spark, paths[s])["n"])
                for s in ("range", "round_robin")}
@@ -155,7 +161,7 @@ def verify_partitions(spark: SparkSession, root: str) -> DataFrame:
 
 def layout_partition_skew(spark: SparkSession, root: str) -> DataFrame:
     """Rows per partition of both layouts against the layout's mean partition size."""
-    paths = built_layouts(spark, root)
+    paths = built_layouts(spark, root, with_base=False)
     layouts = {s: (L.read_layout(spark, paths[s]), L.read_descriptor(spark, paths[s])["n"])
                for s in ("range", "round_robin")}
     return AU.partition_skew(spark, layouts)
@@ -182,18 +188,18 @@ def verify_partitions_sweep(spark: SparkSession, root: str, low: int = 1,
 
 def range_query(spark: SparkSession, root: str, lo: float = RANGE_LOOKUP[0],
                 hi: float = RANGE_LOOKUP[1]) -> DataFrame:
-    paths = built_layouts(spark, root)
+    paths = built_layouts(spark, root, with_base=False)
     return LK.range_query(spark, paths["range"], paths["round_robin"], lo, hi)
 
 
 def point_query(spark: SparkSession, root: str, value: float = POINT_LOOKUP) -> DataFrame:
-    paths = built_layouts(spark, root)
+    paths = built_layouts(spark, root, with_base=False)
     return LK.point_query(spark, paths["range"], paths["round_robin"], value)
 
 
 def export_matches(spark: SparkSession, root: str) -> DataFrame:
     """The range lookup written as text lines and read back."""
-    paths = built_layouts(spark, root)
+    paths = built_layouts(spark, root, with_base=False)
     hits = LK.range_query(spark, paths["range"], paths["round_robin"], *RANGE_LOOKUP)
     out = f"{paths['work']}/matches"
     LK.export_matches(hits, out)
@@ -201,7 +207,7 @@ def export_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_lookups(spark: SparkSession, root: str) -> DataFrame:
-    paths = built_layouts(spark, root)
+    paths = built_layouts(spark, root, with_base=False)
     return LK.export_lookups(spark, paths["range"], paths["round_robin"], RANGE_LOOKUP,
                              POINT_LOOKUP, f"{paths['work']}/range_lookup",
                              f"{paths['work']}/point_lookup")
