@@ -21,11 +21,17 @@ RECORD_BITS = 33
 
 def sorted_checkpoint(df: DataFrame, order: list[Column],
                       partitions: int | None = None) -> DataFrame:
-    """``df`` range-partitioned and sorted on ``order``, checkpointed reliably."""
+    """``df`` range-partitioned and sorted on ``order``, checkpointed reliably.
+
+    Without ``partitions`` the range count follows ``spark.sql.shuffle.partitions``
+    and adaptive execution may merge neighbouring ranges to its advisory size;
+    merged ranges stay contiguous, so the order across partitions holds.
+    """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else \
+        df.repartitionByRange(*order)
+    return ranged.sortWithinPartitions(*order).checkpoint(eager=True)
 
 
 def with_ordinal(df: DataFrame, order: list[Column], name: str = "ordinal",

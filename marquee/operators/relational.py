@@ -59,10 +59,10 @@ def write_sorted(df: DataFrame, key: str, path: str, partitions: int | None = No
     the range partitioning splits even a value held by many rows.
     """
     data = df.where(F.col(key).isNotNull()) if drop_nulls else df
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = sort_order(df, key)
-    data.repartitionByRange(n, *order).sortWithinPartitions(*order).write.mode(
-        "errorifexists").parquet(path)
+    ranged = data.repartitionByRange(partitions, *order) if partitions else \
+        data.repartitionByRange(*order)
+    ranged.sortWithinPartitions(*order).write.mode("errorifexists").parquet(path)
 
 
 def read_sorted(spark, path: str, schema, key: str, position: str = "position") -> DataFrame:
