@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.common import materialized
@@ -36,6 +36,8 @@ COORDINATES = 32
 MIN_MATCHES = 15
 #: Members of each posting list that the others are compared with in one later pass.
 LEADERS = 8
+#: Candidate pairs (two ids each) that are sent to every executor; more are shuffled.
+BROADCAST_PAIRS = 500_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -61,7 +63,11 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def _describe(width: int, coordinates: int) -> Callable[[Batches], Batches]:
-    """Set size, 128-bit set fingerprint and signature of every text."""
+    """Set size, 128-bit set fingerprint and signature of every text.
+
+    A signature is one whole number for each coordinate: its number, then its value.
+    """
+    places = np.arange(coordinates, dtype=np.int64) << 32
     seeds = np.random.default_rng(7).integers(1, 1 << 63, (2, coordinates), dtype=np.uint64)
     flips, factors = seeds[0], seeds[1] | np.uint64(1)
 
@@ -77,10 +83,10 @@ def _describe(width: int, coordinates: int) -> Callable[[Batches], Batches]:
                 marks.append(np.array([mix(grams).sum(dtype=np.uint64),
                                        mix(grams ^ flips[0]).sum(dtype=np.uint64)]).tobytes())
                 low = [((grams ^ a) * b).min() for a, b in zip(flips, factors, strict=True)]
-                signatures.append((np.array(low) >> np.uint64(32)).astype(np.uint32).tobytes())
+                signatures.append(places + (np.array(low) >> np.uint64(32)).astype(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()),
-                 pa.array(signatures, pa.binary())], ["doc_id", "n_shingles", "mark", "signature"])
+                 pa.array(signatures, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "mark", "signature"])
 
     return run
 
@@ -92,21 +98,7 @@ def _full_sets(width: int) -> Callable[[Batches], Batches]:
         for batch in batches:
             grams = [x.tobytes() for x in shingle_sets(batch.column(1), width)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(grams, pa.binary())], ["node", "grams"])
-
-    return run
-
-
-def _matching(min_matches: int) -> Callable[[Batches], Batches]:
-    """Keep the pairs whose signatures agree in at least ``min_matches`` coordinates."""
-
-    def run(batches: Batches) -> Batches:
-        for batch in batches:
-            if batch.num_rows:
-                left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32)
-                               .reshape(batch.num_rows, -1) for i in (2, 3))
-                good = (left == right).sum(axis=1) >= min_matches
-                yield batch.select([0, 1]).filter(pa.array(good))
+                [batch.column(0), pa.array(grams, pa.binary())], ["node", "value"])
 
     return run
 
@@ -127,50 +119,52 @@ def _confirmed(percent: int) -> Callable[[Batches], Batches]:
     return run
 
 
-def _coordinate_pairs(signature: Column, coordinates: int) -> Column:
-    """One token per signature coordinate: coordinate number and value in one integer."""
-    digits = F.hex(signature)
-    return F.array(*[F.concat(F.lit(f"{i:02x}"), F.substring(digits, 8 * i + 1, 8))
-                     for i in range(coordinates)])
-
-
-def _prefixes(nodes: DataFrame, coordinates: int, min_matches: int) -> DataFrame:
-    """Prefix postings (token, node, signature, weight) of all nodes that can have a match."""
-    posted = nodes.select("node", F.explode(_coordinate_pairs(F.col("signature"), coordinates))
-                          .alias("token"))
+def _prefixes(nodes: DataFrame, min_matches: int) -> DataFrame:
+    """Prefix postings (token, node, size, weight) of all nodes that can have a match."""
+    posted = nodes.select("node", "n_shingles", F.explode("signature").alias("token"))
     shared = posted.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # A node has one row per coordinate at most, so these arrays are short.
-    ranked = posted.join(shared, "token").groupBy("node").agg(
+    ranked = posted.join(shared, "token").groupBy("node", "n_shingles").agg(
         F.array_sort(F.collect_list(F.struct("n", "token"))).alias("tokens"),
         F.sum("n").alias("weight")).where(F.size("tokens") >= min_matches)
     prefix = F.slice("tokens", F.lit(1), F.size("tokens") - (min_matches - 1))
-    return nodes.join(ranked, "node").select(
-        "node", "signature", "n_shingles", "weight", F.explode(prefix["token"]).alias("token"))
+    return ranked.select("node", "n_shingles", "weight", F.explode(prefix["token"]).alias("token"))
 
 
-def _candidates(postings: DataFrame, labels: DataFrame | None, turn: int, percent: int,
-                min_matches: int) -> DataFrame:
-    """Pairs of a list's leader and a member in another group, with enough matches."""
+def _candidates(postings: DataFrame, labels: DataFrame | None, turn: int,
+                percent: int) -> DataFrame:
+    """Pairs of a list's leaders and its members in other groups, sizes permitting."""
+    part = F.col("node")
     if labels is not None:
-        postings = postings.join(labels, "node", "left").withColumn(
-            "part", F.coalesce("component", "node"))
-    else:
-        postings = postings.withColumn("part", F.col("node"))
+        postings = postings.join(labels, "node", "left")
+        part = F.coalesce("component", "node")
+    postings = postings.select("token", "node", "n_shingles", "weight", part.alias("part"))
     ranks = [-F.col("weight")] if turn == 0 else [
         F.xxhash64("node", "token", F.lit(turn * LEADERS + i)) for i in range(LEADERS)]
     leaders = postings.groupBy("token").agg(
-        F.array(*[F.min(F.struct(rank.alias("rank"), F.col("node").alias("lead"), "signature",
-                                 "n_shingles", "part")) for rank in ranks]).alias("tops"),
+        F.array_distinct(F.array(*[F.min_by(F.struct("node", "n_shingles", "part"), F.struct(
+            rank, "node")) for rank in ranks])).alias("tops"),
         F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
     near = F.filter("tops", lambda top: (top["part"] != F.col("part")) & (
         100 * F.least(F.col("n_shingles"), top["n_shingles"])
         >= percent * F.greatest(F.col("n_shingles"), top["n_shingles"])))
-    pairs = postings.join(leaders, "token").select("node", "signature", F.explode(near).alias("top"))
-    return pairs.select(F.col("top.lead").alias("a"), F.col("node").alias("b"),
-                        F.col("top.signature").alias("sa"), F.col("signature").alias("sb")
-                        ).dropDuplicates(["a", "b"]).mapInArrow(
-        _matching(min_matches), pairs.select(F.col("node").alias("a"),
-                                             F.col("node").alias("b")).schema)
+    return postings.join(leaders.select("token", "tops"), "token").select(
+        "node", F.explode(near["node"]).alias("top")).select(
+        F.least("node", "top").alias("a"), F.greatest("node", "top").alias("b")).distinct()
+
+
+def _side_by_side(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the ``value`` of either node as ``left`` and ``right``.
+
+    Only the values that some pair needs are shuffled, as long as the pairs are few
+    enough to be sent to every executor; that is counted first.
+    """
+    asked = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
+    if pairs.count() <= BROADCAST_PAIRS:
+        asked = F.broadcast(asked)
+    value = lambda side: F.first(F.when(F.col("node") == F.col(side), F.col("value")), True)
+    return values.join(asked, "node").groupBy("a", "b").agg(
+        value("a").alias("left"), value("b").alias("right"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -190,26 +184,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         _describe(width, coordinates), docs.select(
             F.col(id_col).alias("doc_id"), F.lit(0).cast("long").alias("n_shingles"),
             F.lit(None).cast("binary").alias("mark"),
-            F.lit(None).cast("binary").alias("signature")).schema))
+            F.lit(None).cast("array<long>").alias("signature")).schema))
     nodes = described.where("mark IS NOT NULL").groupBy("mark").agg(
         F.min("doc_id").alias("node"), F.first("signature").alias("signature"),
         F.first("n_shingles").alias("n_shingles"))
-    named = nodes.where("node IS NOT NULL")
-    postings = materialized(_prefixes(
-        named.dropDuplicates(["node"]), coordinates, min_matches))
+    named = nodes.where("node IS NOT NULL").dropDuplicates(["node"])
+    postings = materialized(_prefixes(named, min_matches))
     busy = postings.select("node").distinct()
+    signatures = materialized(named.join(busy, "node", "left_semi").select(
+        "node", F.col("signature").alias("value")))
     texts = docs.select(F.col(id_col).alias("node"), F.col(text_col)).join(busy, "node", "left_semi")
     sets = materialized(texts.mapInArrow(_full_sets(width), docs.select(
-        F.col(id_col).alias("node"), F.lit(None).cast("binary").alias("grams")).schema))
+        F.col(id_col).alias("node"), F.lit(None).cast("binary").alias("value")).schema))
 
     labels = None
     turn = 0
     while True:
-        pairs = _candidates(postings, labels, turn, percent, min_matches)
-        left = sets.select(F.col("node").alias("a"), F.col("grams").alias("ga"))
-        right = sets.select(F.col("node").alias("b"), F.col("grams").alias("gb"))
-        found = materialized(pairs.join(left, "a").join(right, "b").select(
-            "a", "b", "ga", "gb").mapInArrow(_confirmed(percent), pairs.schema))
+        met = materialized(_candidates(postings, labels, turn, percent))
+        matching = materialized(_side_by_side(met, signatures).where(
+            F.size(F.array_intersect("left", "right")) >= min_matches).select("a", "b"))
+        found = materialized(_side_by_side(matching, sets).mapInArrow(
+            _confirmed(percent), matching.schema))
         if not found.isEmpty():
             known = labels.toDF("a", "b") if labels is not None else found
             labels = components(found.union(known))
