@@ -35,7 +35,10 @@ Batches = Iterator[pa.RecordBatch]
 COORDINATES = 32
 MIN_MATCHES = 15
 #: Members of each posting list that the others are compared with in one later pass.
-LEADERS = 8
+LEADERS = 12
+#: Prefix lists in which a pair must meet.  Leaders are drawn by one hash for all lists, so a
+#: pair at the threshold meets in about a dozen, while most unrelated texts share only one.
+MIN_MET = 2
 #: Candidate pairs (two ids each) that are sent to every executor; more are shuffled.
 BROADCAST_PAIRS = 500_000
 
@@ -140,7 +143,7 @@ def _candidates(postings: DataFrame, labels: DataFrame | None, turn: int,
         part = F.coalesce("component", "node")
     postings = postings.select("token", "node", "n_shingles", "weight", part.alias("part"))
     ranks = [-F.col("weight")] if turn == 0 else [
-        F.xxhash64("node", "token", F.lit(turn * LEADERS + i)) for i in range(LEADERS)]
+        F.xxhash64("node", F.lit(turn * LEADERS + i)) for i in range(LEADERS)]
     leaders = postings.groupBy("token").agg(
         F.array_distinct(F.array(*[F.min_by(F.struct("node", "n_shingles", "part"), F.struct(
             rank, "node")) for rank in ranks])).alias("tops"),
@@ -150,7 +153,8 @@ def _candidates(postings: DataFrame, labels: DataFrame | None, turn: int,
         >= percent * F.greatest(F.col("n_shingles"), top["n_shingles"])))
     return postings.join(leaders.select("token", "tops"), "token").select(
         "node", F.explode(near["node"]).alias("top")).select(
-        F.least("node", "top").alias("a"), F.greatest("node", "top").alias("b")).distinct()
+        F.least("node", "top").alias("a"), F.greatest("node", "top").alias("b")).groupBy(
+        "a", "b").agg(F.count(F.lit(1)).alias("met")).where(F.col("met") >= MIN_MET).select("a", "b")
 
 
 def _side_by_side(pairs: DataFrame, values: DataFrame) -> DataFrame:
