@@ -12,7 +12,7 @@
 4. A list is not expanded into all its pairs.  Its members are compared with a
    leader: first the member whose values are shared most, in later passes
    ``LEADERS`` members drawn by hash.  Later passes look only at lists whose
-   members are still in different groups, and end when none brings a new link.
+   members are still in different groups, and end when two in a row bring no new link.
 5. Matching coordinates are counted for every such pair, and those at the
    threshold are confirmed on the full shingle sets.
 """
@@ -39,6 +39,8 @@ LEADERS = 12
 #: Prefix lists in which a pair must meet.  Leaders are drawn by one hash for all lists, so a
 #: pair at the threshold meets in about a dozen, while most unrelated texts share only one.
 MIN_MET = 2
+#: Passes in a row that must bring no new link before the search ends.
+QUIET_PASSES = 2
 #: Candidate pairs (two ids each) that are sent to every executor; more are shuffled.
 BROADCAST_PAIRS = 500_000
 
@@ -202,18 +204,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col(id_col).alias("node"), F.lit(None).cast("binary").alias("value")).schema))
 
     labels = None
-    turn = 0
-    while True:
+    turn = quiet = 0
+    while quiet < QUIET_PASSES:
         met = materialized(_candidates(postings, labels, turn, percent))
         matching = materialized(_side_by_side(met, signatures).where(
             F.size(F.array_intersect("left", "right")) >= min_matches).select("a", "b"))
         found = materialized(_side_by_side(matching, sets).mapInArrow(
             _confirmed(percent), matching.schema))
+        quiet += 1
         if not found.isEmpty():
+            quiet = 0
             known = labels.toDF("a", "b") if labels is not None else found
             labels = components(found.union(known))
-        elif turn:
-            break
         turn += 1
     own = nodes.select("mark", "node")
     if labels is not None:
