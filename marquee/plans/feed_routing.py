@@ -16,13 +16,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.functions.ordinal import with_ordinal
 from marquee.plans import inserts as INS
-from marquee.plans.layouts import batch_root, committed_batches, read_layout
+from marquee.plans.layouts import batch_root, committed_batches, read_batches, read_layout
 from marquee.sources import store
 
 DEFAULT_CHUNK = 1_000_000
+INSERT_ID_SCHEMA = T.StructType([T.StructField("insert_id", T.LongType())])
 
 
 def last_applied(spark: SparkSession, root: str) -> int | None:
@@ -39,14 +41,26 @@ def write_batch(df: DataFrame, root: str, tag: str, partition_by: list[str] | No
     return path
 
 
-def route_batch(spark: SparkSession, targets: dict[str, str], valid: DataFrame) -> None:
+def not_stored(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """The inserts of ``rows`` that no committed batch of a target holds."""
+    done = read_batches(spark, root, INSERT_ID_SCHEMA)
+    return rows if done is None else rows.join(done, "insert_id", "left_anti")
+
+
+def route_batch(spark: SparkSession, targets: dict[str, str], valid: DataFrame,
+                in_order: bool = True) -> None:
     """Apply valid inserts (any order) to every target that has not applied them yet.
 
     ``targets`` maps ``range``, ``round_robin`` and optionally ``base`` to paths.
+    With ``in_order`` no insert comes after one with a higher insert_id, so the
+    last id stored tells what is left to do; else ids are compared one by one.
     """
     for kind, root in targets.items():
-        last = last_applied(spark, root)
-        rows = valid if last is None else valid.where(F.col("insert_id") > F.lit(last))
+        if in_order:
+            last = last_applied(spark, root)
+            rows = valid if last is None else valid.where(F.col("insert_id") > F.lit(last))
+        else:
+            rows = not_stored(spark, root, valid)
         top = rows.agg(F.max("insert_id").alias("m")).first()["m"]
         if top is None:
             continue

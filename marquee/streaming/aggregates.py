@@ -48,7 +48,7 @@ def run_genre_means(spark: SparkSession, feed: DataFrame, hasagenre: DataFrame,
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         publish(batch.select("name", (F.col("s").cast("double") / F.col("n")).alias("rating")),
-                out_root, batch_id)
+                out_root, batch_id, checkpoint)
 
     run_available(running.writeStream.outputMode("complete").foreachBatch(emit), checkpoint)
     return latest(spark, out_root, GENRE_MEANS_SCHEMA)
@@ -60,7 +60,7 @@ def run_title_counts(spark: SparkSession, feed: DataFrame, movies: DataFrame, ou
     running = title_counts(feed, movies)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        publish(batch.select("title", "countofratings"), out_root, batch_id)
+        publish(batch.select("title", "countofratings"), out_root, batch_id, checkpoint)
 
     run_available(running.writeStream.outputMode("complete").foreachBatch(emit), checkpoint)
     return latest(spark, out_root, TITLE_COUNTS_SCHEMA)

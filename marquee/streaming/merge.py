@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from marquee.operators.dedupe import merge_rating_inserts, split_inserts
+from marquee.plans.feed_routing import write_batch
 from marquee.plans.layouts import read_batches
 from marquee.sources import store
 from marquee.sources.tables import ANALYTICAL_SCHEMAS, RATING_INSERTS_SCHEMA
-from marquee.streaming.snapshots import batch_ids, latest, publish
+from marquee.streaming.snapshots import batch_ids, batch_tag, latest, publish
 from marquee.streaming.sources import run_available
 
 DELTA_SCHEMA = T.StructType([f for f in RATING_INSERTS_SCHEMA.fields if f.name != "arrived_at"])
@@ -64,7 +65,7 @@ def compact(spark: SparkSession, table_root: str) -> int | None:
         return None
     last = max(ids)
     if last not in batch_ids(spark, _snapshots(table_root)):
-        publish(read_merged(spark, table_root), _snapshots(table_root), last)
+        write_batch(read_merged(spark, table_root), _snapshots(table_root), batch_tag(last))
     return last
 
 
@@ -74,7 +75,7 @@ def run_merge(spark: SparkSession, feed: DataFrame, table_root: str, quarantine_
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         valid, invalid = split_inserts(batch)
-        publish(invalid, quarantine_root, batch_id)
-        publish(valid.select(*DELTA_SCHEMA.fieldNames()), table_root, batch_id)
+        publish(invalid, quarantine_root, batch_id, checkpoint)
+        publish(valid.select(*DELTA_SCHEMA.fieldNames()), table_root, batch_id, checkpoint)
 
     run_available(feed.writeStream.foreachBatch(apply), checkpoint)

@@ -2,8 +2,9 @@
 
 Progress is tracked twice: the query checkpoint records which input files were
 read, and each target's committed batch folders record what it holds.  A
-micro-batch replayed after a stop therefore skips what its targets already
-applied, and every insert or export file lands exactly once.
+insert is known by its insert_id and an export line by its file and line number,
+so rows may arrive in any order, a file may span batches, and a batch replayed
+after a stop, or read again by a stream with a new checkpoint, adds no row twice.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from marquee.sources.tables import spread
 from marquee.streaming.snapshots import publish
 from marquee.streaming.sources import run_available
 
-FILE_BATCH_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
+# What identifies an export line.
+LINE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
+                            T.StructField("line_no", T.LongType())])
 
 
 def run_feed_routing(spark: SparkSession, feed: DataFrame, range_root: str,
@@ -37,8 +40,8 @@ def run_feed_routing(spark: SparkSession, feed: DataFrame, range_root: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         valid, invalid = INS.split_valid(session, range_root, batch)
-        publish(invalid, quarantine_root, batch_id)
-        route_batch(session, targets, valid)
+        publish(invalid, quarantine_root, batch_id, checkpoint)
+        route_batch(session, targets, valid, in_order=False)
 
     run_available(feed.writeStream.foreachBatch(apply), checkpoint)
 
@@ -51,18 +54,16 @@ def ensure_layout(spark: SparkSession, root: str, scheme: str, n: int,
             "errorifexists").parquet(f"{root}/_layout")
 
 
-def processed_files(spark: SparkSession, root: str) -> DataFrame:
-    """Export files already committed into a layout."""
-    done = L.read_batches(spark, root, FILE_BATCH_SCHEMA)
-    if done is None:
-        return spark.createDataFrame([], FILE_BATCH_SCHEMA)
-    return done.distinct()
+def stored_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Export lines already committed into a layout, by file and line number."""
+    done = L.read_batches(spark, root, LINE_SCHEMA)
+    return spark.createDataFrame([], LINE_SCHEMA) if done is None else done
 
 
 def append_files(spark: SparkSession, kept: DataFrame, root: str) -> None:
-    """Append the rows of export files not yet in the layout, in file order."""
+    """Append the export lines not yet in the layout, in file order."""
     d = L.read_descriptor(spark, root)
-    rows = kept.join(processed_files(spark, root), "file_name", "left_anti")
+    rows = kept.join(stored_lines(spark, root), LINE_SCHEMA.names, "left_anti")
     if rows.limit(1).count() == 0:
         return
     if d["scheme"] == "range":
@@ -72,7 +73,8 @@ def append_files(spark: SparkSession, kept: DataFrame, root: str) -> None:
         ranked = with_ordinal(rows, L.file_order(), "_k")
         routed = ranked.withColumn(
             "part", F.pmod(F.col("_k") + F.lit(stored), F.lit(d["n"])).cast("int"))
-    write_batch(routed.select("userid", "movieid", "rating", "file_name", "part"), root,
+    write_batch(routed.select("userid", "movieid", "rating", *LINE_SCHEMA.names, "part"),
+                root,
                 "files", ["part"])
 
 
@@ -101,7 +103,7 @@ def run_file_layouts(spark: SparkSession, lines: DataFrame, range_root: str,
                 .select("file_name", "line_no", "line", "reason").unionByName(
             outside.select("file_name", "line_no", "line",
                            F.lit("rating_out_of_range").alias("reason"))),
-            quarantine_root, batch_id)
+            quarantine_root, batch_id, checkpoint)
         for root in (range_root, round_robin_root):
             append_files(session, kept, root)
 

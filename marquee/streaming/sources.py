@@ -39,6 +39,11 @@ def lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return file_stream(spark, path, RATING_LINES_SCHEMA, max_files_per_trigger)
 
 
+def stream_identity(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a running stream keeps in its checkpoint, over all restarts."""
+    return spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"].replace("-", "")
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop; progress lives in ``checkpoint``."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -164,3 +164,42 @@ def test_compaction_keeps_the_merged_table(spark, tmp_path):
     assert sorted(tuple(r) for r in M.read_merged(spark, root).collect()) == want
     M.compact(spark, root)
     assert sorted(tuple(r) for r in M.read_merged(spark, root).collect()) == want
+
+
+def test_stream_routing_keeps_late_ids_and_rereads_add_nothing(spark, tmp_path):
+    paths = _build(spark, str(tmp_path))
+    landing = _landing(spark, str(tmp_path / "feed"), [FEED[6:], FEED[:6]])
+    before = L.read_layout(spark, paths["range"]).count()
+    for checkpoint in ("first", "second"):
+        RT.run_feed_routing(spark, feed_stream(spark, landing, 1), paths["range"],
+                            paths["round_robin"], paths["base"], str(tmp_path / "q"),
+                            str(tmp_path / checkpoint))
+        valid = 9  # of the 11 made-up inserts, one has no rating and one a rating of 7.5
+        for kind in ("range", "round_robin"):
+            assert L.read_layout(spark, paths[kind]).count() == before + valid
+        assert L.read_base(spark, paths["base"]).count() == before + valid
+
+
+def test_aggregate_restarts_after_a_batch_that_did_not_commit(spark, tmp_path):
+    landing = _landing(spark, str(tmp_path / "feed"), [FEED[:6], FEED[6:]])
+    movies = spark.createDataFrame([(2, "Two"), (3, "Three"), (8, "Eight")],
+                                   ANALYTICAL_SCHEMAS["movies"])
+    checkpoint, out = str(tmp_path / "cp"), str(tmp_path / "out")
+    want = {"Two": 3, "Three": 0, "Eight": 1}
+    for _ in range(2):
+        counts = AG.run_title_counts(spark, feed_stream(spark, landing, 1), movies, out, checkpoint)
+        assert {r.title: r.countofratings for r in counts.collect()} == want
+        last = max((f for f in os.listdir(f"{checkpoint}/commits") if f.isdigit()), key=int)
+        for name in (last, f".{last}.crc"):  # as if the stream had stopped before its commit
+            if os.path.exists(f"{checkpoint}/commits/{name}"):
+                os.remove(f"{checkpoint}/commits/{name}")
+
+
+def test_merge_keeps_the_batches_of_a_new_checkpoint(spark, tmp_path):
+    root = str(tmp_path / "table")
+    M.init_table(root, spark.createDataFrame([], ANALYTICAL_SCHEMAS["ratings"]))
+    for name, rows in (("a", FEED[:1]), ("b", FEED[8:])):
+        landing = _landing(spark, str(tmp_path / name), [rows])
+        M.run_merge(spark, feed_stream(spark, landing, 1), root, str(tmp_path / "q"),
+                    str(tmp_path / f"cp-{name}"))
+    assert sorted(r.userid for r in M.read_merged(spark, root).collect()) == [100, 105, 106, 107]
