@@ -10,11 +10,12 @@
    prefix.  Two nodes that match often enough meet in a prefix list, so the
    most common pairs are skipped.
 4. A list is not expanded into all its pairs.  Its members are compared with a
-   leader: first the member whose values are shared most, in later passes
-   ``LEADERS`` members drawn by hash.  Later passes look only at lists whose
-   members are still in different groups, and end when two in a row bring no new link.
-5. Matching coordinates are counted for every such pair, and those at the
-   threshold are confirmed on the full shingle sets.
+   few leaders: first the member whose values are shared most, in later passes
+   members drawn by hash, anew for every list.  Agreeing coordinates are counted
+   on the spot, in digests of one byte a coordinate that travel with the postings.
+5. Of the leaders that agree with a text often enough, the best ones are confirmed
+   on the full shingle sets.  Lists whose members are all in one group are closed.
+   The search ends when two passes in a row bring no new link.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.common import materialized
@@ -35,10 +36,9 @@ Batches = Iterator[pa.RecordBatch]
 COORDINATES = 32
 MIN_MATCHES = 15
 #: Members of each posting list that the others are compared with in one later pass.
-LEADERS = 12
-#: Prefix lists in which a pair must meet.  Leaders are drawn by one hash for all lists, so a
-#: pair at the threshold meets in about a dozen, while most unrelated texts share only one.
-MIN_MET = 2
+LEADERS = 6
+#: Leaders of the later passes that are confirmed for one text and pass.
+CONFIRMED = 3
 #: Passes in a row that must bring no new link before the search ends.
 QUIET_PASSES = 2
 #: Candidate pairs (two ids each) that are sent to every executor; more are shuffled.
@@ -124,39 +124,63 @@ def _confirmed(percent: int) -> Callable[[Batches], Batches]:
     return run
 
 
+def _digest(signature: Column) -> Column:
+    """One byte of every coordinate's value, each with the coordinate's number."""
+    return F.transform(signature, lambda value: F.shiftright(value, 32).cast("int") * 256
+                       + value.bitwiseAND(F.lit(255)).cast("int"))
+
+
 def _prefixes(nodes: DataFrame, min_matches: int) -> DataFrame:
-    """Prefix postings (token, node, size, weight) of all nodes that can have a match."""
-    posted = nodes.select("node", "n_shingles", F.explode("signature").alias("token"))
+    """Prefix postings (token, node, size, weight, digest) of all nodes that can have a match."""
+    posted = nodes.select("node", F.explode("signature").alias("token"))
     shared = posted.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # A node has one row per coordinate at most, so these arrays are short.
-    ranked = posted.join(shared, "token").groupBy("node", "n_shingles").agg(
+    ranked = posted.join(shared, "token").groupBy("node").agg(
         F.array_sort(F.collect_list(F.struct("n", "token"))).alias("tokens"),
         F.sum("n").alias("weight")).where(F.size("tokens") >= min_matches)
     prefix = F.slice("tokens", F.lit(1), F.size("tokens") - (min_matches - 1))
-    return ranked.select("node", "n_shingles", "weight", F.explode(prefix["token"]).alias("token"))
-
-
-def _candidates(postings: DataFrame, labels: DataFrame | None, turn: int,
-                percent: int) -> DataFrame:
-    """Pairs of a list's leaders and its members in other groups, sizes permitting."""
-    part = F.col("node")
-    if labels is not None:
-        postings = postings.join(labels, "node", "left")
-        part = F.coalesce("component", "node")
-    postings = postings.select("token", "node", "n_shingles", "weight", part.alias("part"))
-    ranks = [-F.col("weight")] if turn == 0 else [
-        F.xxhash64("node", F.lit(turn * LEADERS + i)) for i in range(LEADERS)]
-    leaders = postings.groupBy("token").agg(
-        F.array_distinct(F.array(*[F.min_by(F.struct("node", "n_shingles", "part"), F.struct(
-            rank, "node")) for rank in ranks])).alias("tops"),
-        F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
-    near = F.filter("tops", lambda top: (top["part"] != F.col("part")) & (
-        100 * F.least(F.col("n_shingles"), top["n_shingles"])
-        >= percent * F.greatest(F.col("n_shingles"), top["n_shingles"])))
-    return postings.join(leaders.select("token", "tops"), "token").select(
-        "node", F.explode(near["node"]).alias("top")).select(
-        F.least("node", "top").alias("a"), F.greatest("node", "top").alias("b")).groupBy(
-        "a", "b").agg(F.count(F.lit(1)).alias("met")).where(F.col("met") >= MIN_MET).select("a", "b")
+    return ranked.join(nodes, "node").select(
+        "node", "n_shingles", "weight", _digest(F.col("signature")).alias("digest"),
+        F.explode(prefix["token"]).alias("token"))
+
+
+def _open_lists(postings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Postings, with each node's group as ``part``, of lists that can still bring a link.
+
+    A list of two has been compared whole.
+    """
+    parted = postings.drop("part").join(labels, "node", "left").withColumn(
+        "part", F.coalesce("component", "node")).drop("component")
+    still = parted.groupBy("token").agg(
+        F.min("part").alias("low"), F.max("part").alias("high"),
+        F.count(F.lit(1)).alias("n")).where("low <> high AND n > 2")
+    return parted.join(still.select("token"), "token", "left_semi")
+
+
+def _candidates(postings: DataFrame, turn: int, percent: int, min_matches: int) -> DataFrame:
+    """Pairs (a, b) of texts with the best leaders of their lists, from other groups.
+
+    Half of the later leaders are drawn among the members, half among the groups,
+    so that neither a large group nor many small ones hide the others.
+    """
+    ranks = [F.struct(-F.col("weight"), "node")] if turn == 0 else [
+        F.struct(F.xxhash64("part" if i % 2 else "node", "token", F.lit(turn * LEADERS + i)),
+                 F.xxhash64("node", F.lit(turn))) for i in range(LEADERS)]
+    leader = F.struct("node", "n_shingles", "part", "digest")
+    tops = postings.groupBy("token").agg(
+        F.array_distinct(F.array(*[F.min_by(leader, rank) for rank in ranks])).alias("tops"))
+    top = F.col("top")
+    same = F.size(F.array_intersect("digest", top["digest"]))
+    met = postings.join(tops, "token").withColumn("top", F.explode("tops")).where(
+        (top["part"] != F.col("part"))
+        & (100 * F.least(F.col("n_shingles"), top["n_shingles"])
+           >= percent * F.greatest(F.col("n_shingles"), top["n_shingles"]))
+        & (same >= min_matches))
+    place = F.pmod(F.xxhash64(top["node"]), F.lit(1 if turn == 0 else CONFIRMED))
+    best = met.groupBy("node", place.alias("place")).agg(F.max(F.struct(
+        same.alias("same"), top["node"].alias("node"))).alias("best"))
+    return best.select(F.least("node", "best.node").alias("a"),
+                       F.greatest("node", "best.node").alias("b")).distinct()
 
 
 def _side_by_side(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -195,34 +219,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("doc_id").alias("node"), F.first("signature").alias("signature"),
         F.first("n_shingles").alias("n_shingles"))
     named = nodes.where("node IS NOT NULL").dropDuplicates(["node"])
-    postings = materialized(_prefixes(named, min_matches))
+    postings = materialized(_prefixes(named, min_matches).withColumn(
+        "part", F.col("node")))
     busy = postings.select("node").distinct()
-    signatures = materialized(named.join(busy, "node", "left_semi").select(
-        "node", F.col("signature").alias("value")))
     texts = docs.select(F.col(id_col).alias("node"), F.col(text_col)).join(busy, "node", "left_semi")
     sets = materialized(texts.mapInArrow(_full_sets(width), docs.select(
         F.col(id_col).alias("node"), F.lit(None).cast("binary").alias("value")).schema))
 
-    labels = None
+    labels = named.select("node", F.col("node").alias("component")).where("false")
     turn = quiet = 0
     while quiet < QUIET_PASSES:
-        met = materialized(_candidates(postings, labels, turn, percent))
-        matching = materialized(_side_by_side(met, signatures).where(
-            F.size(F.array_intersect("left", "right")) >= min_matches).select("a", "b"))
-        found = materialized(_side_by_side(matching, sets).mapInArrow(
-            _confirmed(percent), matching.schema))
+        if turn and not quiet:
+            postings = materialized(_open_lists(postings, labels))
+        met = materialized(_candidates(postings, turn, percent, min_matches))
+        found = materialized(_side_by_side(met, sets).mapInArrow(_confirmed(percent), met.schema))
         quiet += 1
         if not found.isEmpty():
             quiet = 0
-            known = labels.toDF("a", "b") if labels is not None else found
-            labels = components(found.union(known))
+            labels = components(found.union(labels.toDF("a", "b")))
         turn += 1
     own = nodes.select("mark", "node")
-    if labels is not None:
-        own = own.join(labels, "node", "left").select(
-            "mark", F.coalesce("component", "node").alias("group_id"))
-    else:
-        own = own.select("mark", F.col("node").alias("group_id"))
+    own = own.join(labels, "node", "left").select(
+        "mark", F.coalesce("component", "node").alias("group_id"))
     component = F.when(F.col("mark").isNull(), F.col("doc_id")).otherwise(F.col("group_id"))
     return described.join(own, "mark", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
