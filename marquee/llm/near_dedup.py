@@ -9,13 +9,15 @@
 3. Of a node's shared pairs, rarest first, all but ``min_matches - 1`` form its
    prefix.  Two nodes that match often enough meet in a prefix list, so the
    most common pairs are skipped.
-4. A list is not expanded into all its pairs.  Its members are compared with a
-   few leaders: first the member whose values are shared most, in later passes
-   members drawn by hash, anew for every list.  Agreeing coordinates are counted
-   on the spot, in digests of one byte a coordinate that travel with the postings.
-5. Of the leaders that agree with a text often enough, the best ones are confirmed
-   on the full shingle sets.  Lists whose members are all in one group are closed.
-   The search ends when two passes in a row bring no new link.
+4. Large groups are gathered first, without expanding a list into all its pairs.
+   Its members are compared with a few leaders: first the member whose values are
+   shared most, in later passes members drawn by hash, anew for every list.
+   Agreeing coordinates are counted on the spot, in digests of one byte a coordinate
+   that travel with the postings.  The best leaders of a text are confirmed on the
+   full shingle sets.  Lists whose members are all in one group are closed.
+5. When such passes bring few new links, every list still open is compared whole:
+   all its pairs from different groups are counted, and all that agree often enough
+   are confirmed.  So the leaders only save work, and no link depends on them.
 """
 
 from __future__ import annotations
@@ -39,8 +41,14 @@ MIN_MATCHES = 15
 LEADERS = 6
 #: Leaders of the later passes that are confirmed for one text and pass.
 CONFIRMED = 3
-#: Passes in a row that must bring no new link before the search ends.
-QUIET_PASSES = 2
+#: Share of the first pass's links below which a pass is the last one with leaders.
+FEW_LINKS = 0.01
+#: Members of a list, and members outside its largest group, that one row compares.
+BLOCK = 1000
+#: Bits by which pairs that differ too much are told before their full sets are read.
+PARITIES = 1024
+#: Pairs of members that are counted at once.
+PAIRS_AT_ONCE = 1 << 18
 #: Candidate pairs (two ids each) that are sent to every executor; more are shuffled.
 BROADCAST_PAIRS = 500_000
 
@@ -96,14 +104,25 @@ def _describe(width: int, coordinates: int) -> Callable[[Batches], Batches]:
     return run
 
 
+def _parities(grams: np.ndarray) -> np.ndarray:
+    """Whether the set has an odd number of shingles in each of ``PARITIES`` hash places.
+
+    Two sets differ in at least as many shingles as they do in these bits.
+    """
+    odd = np.bincount((grams % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _full_sets(width: int) -> Callable[[Batches], Batches]:
-    """The shingle set of every text, under the node the text stands for."""
+    """The shingle set of every text and its parities, under the node the text stands for."""
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            grams = [x.tobytes() for x in shingle_sets(batch.column(1), width)]
+            grams = list(shingle_sets(batch.column(1), width))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(grams, pa.binary())], ["node", "value"])
+                [batch.column(0), pa.array([x.tobytes() for x in grams], pa.binary()),
+                 pa.array([_parities(x) for x in grams], pa.list_(pa.int64()))],
+                ["node", "value", "parities"])
 
     return run
 
@@ -145,15 +164,11 @@ def _prefixes(nodes: DataFrame, min_matches: int) -> DataFrame:
 
 
 def _open_lists(postings: DataFrame, labels: DataFrame) -> DataFrame:
-    """Postings, with each node's group as ``part``, of lists that can still bring a link.
-
-    A list of two has been compared whole.
-    """
+    """Postings, with each node's group as ``part``, of lists that can still bring a link."""
     parted = postings.drop("part").join(labels, "node", "left").withColumn(
         "part", F.coalesce("component", "node")).drop("component")
     still = parted.groupBy("token").agg(
-        F.min("part").alias("low"), F.max("part").alias("high"),
-        F.count(F.lit(1)).alias("n")).where("low <> high AND n > 2")
+        F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
     return parted.join(still.select("token"), "token", "left_semi")
 
 
@@ -183,6 +198,70 @@ def _candidates(postings: DataFrame, turn: int, percent: int, min_matches: int)
                        F.greatest("node", "best.node").alias("b")).distinct()
 
 
+def _agreeing(percent: int, min_matches: int) -> Callable[[Batches], Batches]:
+    """All pairs (a, b) of the members of each row that may be linked, from other groups."""
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            members = batch.column(0).flatten()
+            node, size, part, outer, digest, parities = (members.field(i) for i in range(6))
+            size, part = size.to_numpy(), part.to_numpy()
+            digest = digest.flatten().to_numpy().reshape(len(members), -1)
+            parities = parities.flatten().to_numpy().view(np.uint64).reshape(len(members), -1)
+            lengths = batch.column(0).value_lengths().to_numpy()
+            first = np.repeat(np.cumsum(lengths) - lengths, lengths)
+            # Each member outside its list's largest group meets the whole list.
+            right = np.flatnonzero(outer.to_numpy(zero_copy_only=False))
+            meets = np.repeat(lengths, lengths)[right].astype(np.int64)
+            ends = np.cumsum(meets)
+            cuts = np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, PAIRS_AT_ONCE))
+            for start, stop in zip(cuts, [*cuts[1:], len(right)], strict=True):
+                n = meets[start:stop]
+                b = np.repeat(right[start:stop], n)
+                a = np.arange(len(b)) - np.repeat(np.cumsum(n) - n - first[right[start:stop]], n)
+                near = (part[a] != part[b]) & (100 * np.minimum(size[a], size[b])
+                                               >= percent * np.maximum(size[a], size[b]))
+                a, b = a[near], b[near]
+                near = (digest[a] == digest[b]).sum(axis=1) >= min_matches
+                a, b = a[near], b[near]
+                # Sets that overlap by p percent differ in (100 - p) / (100 + p) of their sizes.
+                differ = np.bitwise_count(parities[a] ^ parities[b]).sum(axis=1, dtype=np.int64)
+                near = (100 + percent) * differ <= (100 - percent) * (size[a] + size[b])
+                if near.any():
+                    yield pa.RecordBatch.from_arrays(
+                        [node.take(pa.array(a[near])), node.take(pa.array(b[near]))], ["a", "b"])
+
+    return run
+
+
+def _all_candidates(postings: DataFrame, sets: DataFrame, percent: int, min_matches: int) -> DataFrame:
+    """Every pair (a, b) from different groups that meets in a list and may be linked.
+
+    A long list is cut into blocks: one side are all its members, the other those
+    outside its largest group, as a pair inside that group needs no comparison.
+    """
+    lists = postings.groupBy("token", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("token").agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "part")).alias("most"))
+    outer = F.col("part") != F.col("most.part")
+    rows = F.ceil(F.col("n") / BLOCK).cast("int")
+    columns = F.ceil((F.col("n") - F.col("most.n")) / BLOCK).cast("int")
+    row, column = F.pmod(F.xxhash64("node"), rows).cast("int"), F.pmod(F.hash("node"), columns)
+    cells = F.transform(F.sequence(F.lit(0), columns - 1), lambda i: F.struct(
+        row.alias("row"), i.alias("column")))
+    crossed = F.transform(F.sequence(F.lit(0), rows - 1), lambda i: F.struct(
+        i.alias("row"), column.alias("column")))
+    member = F.struct("node", "n_shingles", F.xxhash64("part").alias("part"), outer.alias("outer"),
+                      F.transform("digest", lambda x: (x % 256 - 128).cast("byte")).alias("digest"),
+                      "parities")
+    known = sets.groupBy("node").agg(F.first("parities").alias("parities"))
+    blocks = postings.join(known, "node").join(lists.where("n > most.n"), "token").select(
+        "token", F.explode(F.when(outer, F.array_union(cells, crossed)).otherwise(cells)).alias("cell"),
+        member.alias("member")).groupBy("token", "cell").agg(F.collect_list("member").alias("members"))
+    pairs = blocks.select("members").mapInArrow(_agreeing(percent, min_matches), postings.select(
+        F.col("node").alias("a"), F.col("node").alias("b")).schema)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _side_by_side(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with the ``value`` of either node as ``left`` and ``right``.
 
@@ -224,20 +303,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     busy = postings.select("node").distinct()
     texts = docs.select(F.col(id_col).alias("node"), F.col(text_col)).join(busy, "node", "left_semi")
     sets = materialized(texts.mapInArrow(_full_sets(width), docs.select(
-        F.col(id_col).alias("node"), F.lit(None).cast("binary").alias("value")).schema))
+        F.col(id_col).alias("node"), F.lit(None).cast("binary").alias("value"),
+        F.lit(None).cast("array<long>").alias("parities")).schema))
 
     labels = named.select("node", F.col("node").alias("component")).where("false")
-    turn = quiet = 0
-    while quiet < QUIET_PASSES:
-        if turn and not quiet:
-            postings = materialized(_open_lists(postings, labels))
-        met = materialized(_candidates(postings, turn, percent, min_matches))
+
+    def link(pairs: DataFrame) -> int:
+        """Join the groups of all pairs that the full sets confirm; how many there are."""
+        nonlocal labels
+        met = materialized(pairs)
         found = materialized(_side_by_side(met, sets).mapInArrow(_confirmed(percent), met.schema))
-        quiet += 1
-        if not found.isEmpty():
-            quiet = 0
+        if links := found.count():
             labels = components(found.union(labels.toDF("a", "b")))
+        return links
+
+    first = links = link(_candidates(postings, 0, percent, min_matches))
+    turn = 1
+    postings = materialized(_open_lists(postings, labels))
+    while links > FEW_LINKS * first:
+        links = link(_candidates(postings, turn, percent, min_matches))
+        postings = materialized(_open_lists(postings, labels))
         turn += 1
+    link(_all_candidates(postings, sets, percent, min_matches))
     own = nodes.select("mark", "node")
     own = own.join(labels, "node", "left").select(
         "mark", F.coalesce("component", "node").alias("group_id"))

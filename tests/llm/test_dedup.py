@@ -1,6 +1,7 @@
 """Exact and near duplicates against brute force. All texts are made up for the tests."""
 
 import hashlib
+import itertools
 import random
 import re
 
@@ -75,6 +76,25 @@ def test_near_duplicates_match_brute_force(spark, width):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def one_passage(pairs):
+    """Texts that share one long passage, each linked with a single other text only."""
+    passage, rows = prose(1, 101), []
+    for pair in range(pairs):
+        both = [f"both{pair}x{k}" for k in range(3)]
+        rows += [(2 * pair + i, " ".join(passage + both + [f"own{pair}x{i}x{k}" for k in range(11)]))
+                 for i in range(2)]
+    sets = [set(itertools.pairwise(text.split())) for _, text in rows]
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            assert (100 * len(x & y) >= 80 * len(x | y)) == (i // 2 == j // 2)
+    return rows
+
+
+def test_near_duplicates_find_the_one_partner_among_many_similar_texts(spark):
+    found = near_duplicates(docs(spark, one_passage(150)), width=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(300)}
+
+
 def test_near_duplicates_take_odd_rows(spark):
     found = near_duplicates(docs(spark, ODD)).collect()
     assert sorted((r.doc_id, r.component_id) for r in found if r.doc_id) == [
