@@ -3,8 +3,8 @@
 Every source is cut into blocks of equal bytes.  With a target weight w, its k-th
 block is released at slot floor((k - 1) / w) and due at slot ceil(k / w).  Taking
 the released block with the earliest deadline for every slot keeps each source
-within one block of its target share at any point of the order.  Weights are
-rounded to slots of one period, whose schedule repeats.
+within one block of its target share at any point of the order.  The schedule runs
+over all blocks with the exact weights, so no error adds up in long mixtures.
 """
 
 from __future__ import annotations
@@ -16,7 +16,12 @@ from pyspark.sql.window import Window
 from marquee.llm.common import bound, text_bytes
 
 BLOCK_BYTES = 256 << 10
+#: Slots that are scheduled before they are put away.
 PERIOD = 1000
+#: Blocks of a source whose slots are kept in one row.
+ROW_BLOCKS = 64
+#: Times this close to a whole slot differ from it only by rounding.
+CLOSE = 1e-6
 #: Bits of the shuffle key by which running sizes are first added up.
 SUM_BITS = 16
 
@@ -26,37 +31,44 @@ def size_weights(sizes: DataFrame, temperature: float) -> DataFrame:
     return sizes.select("stream", F.pow(F.col("bytes").cast("double"), temperature).alias("weight"))
 
 
-def period_schedule(weights: DataFrame, period: int = PERIOD) -> DataFrame:
-    """Slots of one period: ``stream``, ``turn`` (from 0), ``slot``, ``turns`` and ``slots``.
+def schedule(sources: DataFrame, period: int = PERIOD) -> DataFrame:
+    """Slots until a source is used up, from one row per source: ``stream``, ``weight``, ``blocks``.
 
-    Every source gets at least one slot, so there are never fewer slots than sources.
+    Returns ``stream``, ``turn`` (a source's blocks from 0), ``slot`` and ``end``, the
+    first slot that a used-up source misses.  Turns are listed a little beyond it.
     """
     total = F.sum("weight").over(Window.partitionBy())  # one row per source
-    turns = weights.where("weight > 0").withColumn("turns", F.greatest(
-        F.lit(1), F.round(F.col("weight") / total * period)).cast("long"))
-    listed = turns.agg(F.sort_array(F.collect_list(F.struct("stream", "turns"))).alias("streams"),
-                       F.sum("turns").alias("slots"))
+    listed = sources.where("weight > 0").withColumn("weight", F.col("weight") / total).agg(
+        F.sort_array(F.collect_list(F.struct("stream", "weight", "blocks"))).alias("streams"),
+        F.min(F.ceil((F.col("blocks") + 1) / F.col("weight"))).alias("slots"))
 
     def step(state: Column, slot: Column) -> Column:
-        ready = F.filter(F.transform(state["done"], lambda done, i: F.struct(
-            F.ceil((done + 1) * F.col("slots") / F.col("streams")[i]["turns"]).alias("due"),
-            i.alias("i"),
-            F.floor(done * F.col("slots") / F.col("streams")[i]["turns"]).alias("released"))),
-            lambda block: block["released"] <= slot)
-        return bound(F.array_min(ready)["i"], lambda pick: F.struct(
+        blocks = F.transform(state["done"], lambda done, i: F.struct(
+            (F.floor(done / F.col("streams")[i]["weight"] + CLOSE) > slot).alias("early"),
+            F.ceil((done + 1) / F.col("streams")[i]["weight"] - CLOSE).alias("due"), i.alias("i")))
+        return bound(F.array_min(blocks)["i"], lambda pick: F.struct(
             F.transform(state["done"], lambda done, i: done + (i == pick).cast("long")).alias("done"),
             F.concat(state["picks"], F.array(F.struct(
                 pick.alias("i"), state["done"][pick].alias("turn")))).alias("picks")))
 
+    none = F.array().cast("array<struct<i:int,turn:bigint>>")
+
+    def stretch(state: Column, first: Column) -> Column:
+        run = F.aggregate(F.sequence(first, first + (period - 1)),
+                          F.struct(state["done"].alias("done"), none.alias("picks")), step)
+        return bound(run, lambda ran: F.struct(
+            ran["done"].alias("done"), F.concat(state["runs"], F.array(ran["picks"])).alias("runs")))
+
     start = F.struct(F.transform("streams", lambda s: F.lit(0).cast("long")).alias("done"),
-                     F.array().cast("array<struct<i:int,turn:bigint>>").alias("picks"))
-    picks = F.aggregate(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1), start, step,
-                        lambda state: state["picks"])
-    return listed.where("slots > 0").select("streams", "slots", F.posexplode(picks).alias(
-        "slot", "pick")).select(
-        F.col("streams")[F.col("pick.i")]["stream"].alias("stream"), F.col("pick.turn").alias("turn"),
-        F.col("slot").cast("long").alias("slot"),
-        F.col("streams")[F.col("pick.i")]["turns"].alias("turns"), "slots")
+                     F.array().cast("array<array<struct<i:int,turn:bigint>>>").alias("runs"))
+    runs = F.aggregate(F.sequence(F.lit(0).cast("long"), F.col("slots"), F.lit(period).cast("long")),
+                       start, stretch, lambda state: state["runs"])
+    picks = listed.where("slots > 0").select("streams", F.posexplode(runs).alias("run", "picks")).select(
+        "streams", "run", F.posexplode("picks").alias("at", "pick")).select(
+        F.col("streams")[F.col("pick.i")].alias("source"), F.col("pick.turn").alias("turn"),
+        (F.col("run").cast("long") * period + F.col("at")).alias("slot"))
+    ends = picks.where("turn = source.blocks").agg(F.min("slot").alias("end"))
+    return picks.join(F.broadcast(ends)).select("source.stream", "turn", "slot", "end")
 
 
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None, temperature: float = 0.7,
@@ -91,24 +103,33 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, temperature:
         known = F.create_map(*[x for name, weight in weights.items()
                                for x in (F.lit(f"={name}"), F.lit(float(weight)))])
         shares = sizes.select("stream", F.coalesce(known[F.col("stream")], F.lit(0.0)).alias("weight"))
-    plan = period_schedule(shares, period)
-    # The first slot that a used-up source would have taken ends the stretch on target.
     blocks = sizes.select("stream", F.ceil(F.col("bytes") / block_bytes).alias("blocks"))
-    ends = plan.join(blocks, "stream").where("turn = blocks % turns").agg(
-        F.min(F.floor(F.col("blocks") / F.col("turns")) * F.col("slots") + F.col("slot")).alias("__end"))
+    shares = shares.join(blocks, "stream")
+    plan = schedule(shares, period)
 
     inside = Window.partitionBy("__stream", "__cell").orderBy("__key", id_col).rowsBetween(
         Window.unboundedPreceding, -1)
     before = F.col("__ahead") + F.coalesce(F.sum("__size").over(inside), F.lit(0))
     spread = keyed.join(offsets, ["__stream", "__cell"]).withColumn("__before", before).withColumn(
         "__block", F.floor(F.col("__before") / block_bytes))
-    # The plan has a row per slot of one period, about `period` rows at any input size.
-    turns = F.broadcast(plan.groupBy(F.col("stream").alias("__of")).agg(
-        F.first("turns").alias("__turns"), F.first("slots").alias("__slots"),
+    # Eight bytes for each block of the input, so the plan of a terabyte takes about 32 MB.
+    turns = F.broadcast(plan.groupBy(
+        F.col("stream").alias("__of"), F.floor(F.col("turn") / ROW_BLOCKS).alias("__part")).agg(
         F.array_sort(F.collect_list("slot")).alias("__at")))
-    slot = F.floor(F.col("__block") / F.col("__turns")) * F.col("__slots") + F.element_at(
-        "__at", (F.col("__block") % F.col("__turns") + 1).cast("int"))
-    placed = spread.join(turns, F.col("__stream") == F.col("__of"), "left").join(F.broadcast(ends))
+    ends = F.broadcast(plan.agg(F.min("end").alias("__end")))
+    # One row per source.  Later blocks follow in the order of their release.
+    late = F.broadcast(shares.where("weight > 0").select(
+        F.col("stream").alias("__late"), (F.col("weight") / F.sum("weight").over(
+            Window.partitionBy())).alias("__weight"),
+        F.row_number().over(Window.partitionBy().orderBy("stream")).alias("__i"),
+        F.count(F.lit(1)).over(Window.partitionBy()).alias("__n")))
+    planned = F.get("__at", (F.col("__block") % ROW_BLOCKS).cast("int"))
+    after = F.col("__end") + F.floor(F.least(
+        F.col("__block") / F.col("__weight"), F.lit(1e15))) * F.col("__n") + F.col("__i") - 1
+    slot = F.when(planned < F.col("__end"), planned).otherwise(after)
+    placed = spread.join(turns, (F.col("__stream") == F.col("__of")) & (
+        F.floor(F.col("__block") / ROW_BLOCKS) == F.col("__part")), "left").join(
+        late, F.col("__stream") == F.col("__late"), "left").join(ends)
     return placed.select(
         *[docs[c] for c in docs.columns],
         F.coalesce(slot, F.lit((1 << 63) - 1)).alias("mix_slot"),

@@ -6,7 +6,7 @@ import random
 
 import corpus_pipeline
 from marquee.llm.chat_views import participant_views
-from marquee.llm.mixing import mixed
+from marquee.llm.mixing import mixed, schedule
 from marquee.llm.sharding import shard_slots
 
 
@@ -25,6 +25,19 @@ def test_mixture_stays_within_a_block_of_its_targets(spark):
         assert all(abs(done[s] - w * (slot + 1)) < 1 for s, w in weights.items())
 
 
+def test_long_mixtures_keep_exact_shares(spark):
+    weights = [1 / (k + 3) for k in range(9)] + [0.0003]
+    total = sum(weights)
+    sources = spark.createDataFrame([(f"{i}", w, int(12_000 * w / total) + 1) for i, w in enumerate(
+        weights)], "stream string, weight double, blocks long")
+    order = schedule(sources).where("slot < end").orderBy("slot").collect()
+    assert [r.slot for r in order] == list(range(order[0].end)) and len(order) > 10_000
+    done = [0] * len(weights)
+    for row in order:
+        done[int(row.stream)] += 1
+        assert all(abs(n - w / total * (row.slot + 1)) < 1 for n, w in zip(done, weights, strict=True))
+
+
 def test_mixture_places_odd_rows_once(spark):
     rows = [(1, None, None), (None, "", "a"), (2, "x" * 5000, "b"), (2, "x" * 5000, "b"), (3, "y", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
