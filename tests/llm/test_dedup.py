@@ -6,7 +6,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from marquee.llm import near_dedup
 from marquee.llm.decontamination import find_contamination, without_contaminated
 from marquee.llm.exact_dedup import exact_duplicates
 from marquee.llm.near_dedup import near_duplicates
@@ -95,6 +97,19 @@ def test_near_duplicates_find_the_one_partner_among_many_similar_texts(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(300)}
 
 
+def test_long_lists_are_compared_whole(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 7)
+    # One list: a group of 20 texts, and 40 texts of which 33 and 58 agree; 5 and 40 agree across.
+    rows = [(i, 50, 0 if i < 20 else i, [k * 256 + (33 if i == 58 else i) for k in range(32)], 1)
+            for i in range(60)]
+    rows[5][3][:] = rows[40][3]
+    postings = spark.createDataFrame(
+        rows, "node long, n_shingles long, part long, digest array<int>, token long")
+    sets = postings.select("node", F.array(*[F.lit(0).cast("long")] * 16).alias("parities"))
+    found = near_dedup._all_candidates(postings, sets, 80, 15).collect()
+    assert sorted(map(tuple, found)) == [(5, 40), (33, 58)]
+
+
 def test_near_duplicates_take_odd_rows(spark):
     found = near_duplicates(docs(spark, ODD)).collect()
     assert sorted((r.doc_id, r.component_id) for r in found if r.doc_id) == [
