@@ -6,6 +6,8 @@ Each job takes a session and the folder that holds the tables as
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +16,15 @@ from marquee.llm.common import fold, table, text_bytes
 from marquee.llm.decontamination import find_contamination
 from marquee.llm.exact_dedup import exact_duplicates
 from marquee.llm.language_model import score_texts
+from marquee.llm.lexical_search import rank_documents
 from marquee.llm.main_text import extract_main_text
 from marquee.llm.mixing import mixed
 from marquee.llm.near_dedup import near_duplicates
 from marquee.llm.sharding import shard_slots
+from marquee.llm.token_alignment import align_tokens
 from marquee.llm.toxicity import score_toxicity
 from marquee.llm.url_filter import Rule, judge_urls
+from marquee.llm.vector_search import nearest_vectors
 
 #: Score from which a document counts as toxic.
 TOXIC_FROM = 0.3
@@ -103,3 +108,23 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80% of their word pairs."""
     return near_duplicates(table(spark, folder, "documents"), width=2)
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that share most words with each benchmark item."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and a SentencePiece model line up in every document.
+
+    ``tokenizers`` is the folder with both files; the environment's TOKENIZER_DIR by default.
+    """
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    return align_tokens(table(spark, folder, "documents"), os.path.join(files, "byte_bpe_50k.json"),
+                        os.path.join(files, "piece_bpe_32k.model"))
