@@ -31,14 +31,17 @@ def _lines_path(root: str) -> str:
 
 
 def built_layouts(spark: SparkSession, root: str, n: int = N, name: str = "layouts",
-                  with_base: bool = True) -> dict:
+                  with_base: bool = True, with_rejects: bool = False) -> dict:
     """Build both layouts of the export under a new folder.
 
-    With ``with_base`` the placed rows are also stored as the base table and the
-    out-of-range lines as rejects; jobs that only read the layouts skip both.
+    With ``with_base`` the placed rows are also stored as the base table, and with
+    ``with_rejects`` the lines left out for their rating; jobs that only read the
+    layouts skip both.
     """
     work = fresh_path(spark, name)
-    extra = {"base_path": f"{work}/base", "rejects_path": f"{work}/rejects"} if with_base else {}
+    extra = {"base_path": f"{work}/base"} if with_base else {}
+    if with_rejects:
+        extra["rejects_path"] = f"{work}/rejects"
     paths = L.build_rating_layouts(
         spark, _lines_path(root), f"{work}/range", f"{work}/round_robin", n,
         parsed_path=f"{work}/parsed", **extra)
@@ -76,7 +79,8 @@ def materialize(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_rating_layouts(spark: SparkSession, root: str) -> DataFrame:
-    paths = built_layouts(spark, root, with_base=False)
+    """Both layouts of the export; lines left out for their rating are stored beside them."""
+    paths = built_layouts(spark, root, with_base=False, with_rejects=True)
     return L.labelled(spark, {"range": paths["range"], "round_robin": paths["round_robin"]})
 
 

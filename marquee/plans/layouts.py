@@ -57,6 +57,14 @@ def check_n(n: int) -> None:
         raise ValueError(f"the number of partitions must be a positive integer, not {n!r}")
 
 
+def check_targets(spark: SparkSession, paths: list[str], mode: str) -> None:
+    """Raise before anything is written if ``mode`` is ``create`` and a target exists."""
+    store.save_mode(mode)
+    taken = [path for path in paths if store.exists(spark, path)] if mode == "create" else []
+    if taken:
+        raise FileExistsError(f"already exists: {', '.join(taken)}")
+
+
 def in_bounds(c: Column, lo: float, hi: float) -> Column:
     return c.isNotNull() & (c >= F.lit(lo)) & (c <= F.lit(hi))
 
@@ -184,10 +192,12 @@ def partition_export(spark: SparkSession, input_path: str, root: str, scheme: st
     outside [lo, hi]); both are also recorded in the layout's descriptor.
     """
     check_n(n)
+    check_targets(spark, [root], mode)
     parsed = parse_once(spark, input_path, parsed_path or f"{root.rstrip('/')}.parsed"
                         ).where(F.col("reason").isNull()).drop("reason")
     ok = in_bounds(F.col("rating"), lo, hi)
-    kept, outside = parsed.where(ok), parsed.where(~ok)
+    # The raw line is kept with the rejects only, so no sort or layout carries it.
+    kept, outside = parsed.where(ok).drop("line"), parsed.where(~ok)
     excluded = outside.count()
     placed = assign_range(kept, n, lo, hi) if scheme == "range" else assign_round_robin(kept, n)
     write_layout(placed, root, scheme, n, "rating", lo, hi, mode, excluded)
@@ -207,10 +217,12 @@ def build_rating_layouts(spark: SparkSession, input_path: str, range_root: str,
     default) so every step reads them instead of parsing again.
     """
     check_n(n)
+    check_targets(spark, [p for p in (range_root, round_robin_root, base_path) if p], mode)
     parsed = parse_once(spark, input_path, parsed_path or f"{range_root.rstrip('/')}.parsed"
                         ).where(F.col("reason").isNull()).drop("reason")
     ok = in_bounds(F.col("rating"), lo, hi)
-    kept, outside = parsed.where(ok), parsed.where(~ok)
+    # The raw line is kept with the rejects only, so no sort or layout carries it.
+    kept, outside = parsed.where(ok).drop("line"), parsed.where(~ok)
     excluded = outside.count()
     write_layout(assign_range(kept, n, lo, hi), range_root, "range", n, "rating", lo, hi, mode,
                  excluded)

@@ -54,6 +54,18 @@ def _latest_per_key(df: DataFrame, table: str) -> DataFrame:
     return df.groupBy(*key).agg(*aggs).select(*ANALYTICAL_SCHEMAS[table].fieldNames())
 
 
+def kept_ratings(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``users``, ``movies`` and ``ratings`` as the schema load keeps them, without storing them."""
+    kept = {}
+    for name in ("users", "movies"):
+        typed, _ = conform(tables[name], name)
+        kept[name] = typed.dropna()
+    ratings = conform(tables["ratings"], "ratings")[0].dropna().where("rating BETWEEN 0 AND 5")
+    for name, key in (("users", "userid"), ("movies", "movieid")):
+        ratings = ratings.join(kept[name].select(key), key, "left_semi")
+    return kept | {"ratings": _latest_per_key(ratings, "ratings")}
+
+
 def load_movie_schema(spark: SparkSession, tables: dict[str, DataFrame], out_root: str,
                       mode: str = "create") -> DataFrame:
     """Write the kept tables to ``out_root/<table>`` and rejects to ``out_root/_quarantine``.

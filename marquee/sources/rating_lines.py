@@ -64,16 +64,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.schema(RATING_LINES_SCHEMA).parquet(path))
 
 
-def read_text_export(spark: SparkSession, path: str) -> DataFrame:
-    """Export lines read from raw text files as (file_name, line).
-
-    Raw text has no line numbers; use the stored (file_name, line_no, line)
-    table where file order matters.
-    """
-    return spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"),
-                                        F.col("value").alias("line"))
-
-
 PARSED_SCHEMA = T.StructType(RATING_LINES_SCHEMA.fields + [
     T.StructField("userid", T.LongType()),
     T.StructField("movieid", T.LongType()),
