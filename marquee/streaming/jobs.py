@@ -18,6 +18,7 @@ from marquee.sources.tables import read_table, table_path
 from marquee.streaming import aggregates as AG
 from marquee.streaming import merge as M
 from marquee.streaming import routing as RT
+from marquee.streaming import trending as TR
 from marquee.streaming.sources import feed_stream, lines_stream
 
 
@@ -70,6 +71,14 @@ def stream_rating_files_to_layouts(spark: SparkSession, root: str) -> DataFrame:
     return L.labelled(spark, {"range": f"{work}/range", "round_robin": f"{work}/round_robin"})
 
 
+def stream_trending_movies(spark: SparkSession, root: str) -> DataFrame:
+    """The ten movies that gained most raters in every seven days of the feed."""
+    work = fresh_path(spark, "stream-trending-movies")
+    TR.run_trending(feed_stream(spark, table_path(root, "rating_inserts")), f"{work}/raters",
+                    f"{work}/late", f"{work}/checkpoint")
+    return TR.trending(spark, f"{work}/raters")
+
+
 STREAM_GENRE_AVG_RATING_SQL = """
 SELECT g.name, CAST(SUM(CAST(i.rating AS DECIMAL(38,10))) AS DOUBLE) / COUNT(*) AS rating
 FROM rating_inserts i
@@ -89,3 +98,16 @@ STREAM_MERGE_RATING_INSERTS_SQL = MERGE_RATING_INSERTS_SQL
 COMPACT_RATING_DELTAS_SQL = MERGE_RATING_INSERTS_SQL
 STREAM_RATING_INSERTS_SQL = APPLY_RATING_INSERTS_SQL
 STREAM_RATING_FILES_TO_LAYOUTS_SQL = BUILD_RATING_LAYOUTS_SQL
+
+STREAM_TRENDING_MOVIES_SQL = """
+WITH days AS (SELECT movieid, userid, epoch_us(rated_at) // 86400000000 AS rated,
+                     epoch_us(arrived_at) // 86400000000 AS arrived
+              FROM rating_inserts WHERE rating BETWEEN 0 AND 5),
+hits AS (SELECT DISTINCT unnest(range(greatest(rated - 6, arrived - 7), rated + 1)) AS day, movieid, userid FROM days),
+raters AS (SELECT day, movieid, COUNT(*) AS raters FROM hits GROUP BY day, movieid),
+gains AS (SELECT r.day, r.movieid, r.raters, r.raters - coalesce(b.raters, 0) AS gain
+          FROM raters r LEFT JOIN raters b ON r.movieid = b.movieid AND r.day = b.day + 7)
+SELECT make_timestamp(day * 86400000000) AS window_start, movieid, raters, gain,
+       CAST(row_number() OVER (PARTITION BY day ORDER BY gain DESC, movieid) AS INT) AS rank
+FROM gains WHERE gain > 0 QUALIFY rank <= 10
+"""
