@@ -1,13 +1,12 @@
 """Resumable routing of the insert feed into the base table and both layouts.
 
-Each target (range layout, round-robin layout, base table) receives the feed
-as committed batch folders whose names carry the last insert_id they hold
-(``batch=upto_<id>_<unique>``).  The committed folders are the durable record
-of what was applied: a target resumes after its own last applied insert_id,
-so a stop between targets or in the middle of a write neither loses nor
-repeats an insert, and a half-written folder is never read.  Because the feed
-is taken in insert_id order and round-robin slots derive from the stored row
-count, the final layouts equal those of one uninterrupted run.
+Each target (range layout, round-robin layout, base table) receives the inserts it
+lacks as one committed batch folder that keeps their insert_ids.  The committed folders
+are the durable record of what was applied, and ids are compared one by one.  So a stop
+between targets or in the middle of a write neither loses nor repeats an insert, late
+ids are applied whenever they come, and a half-written folder is never read.
+Round-robin slots derive from the stored row count, so the final layouts equal those of
+one uninterrupted run.
 """
 
 from __future__ import annotations
@@ -15,29 +14,19 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.functions.ordinal import with_ordinal
 from marquee.plans import inserts as INS
-from marquee.plans.layouts import batch_root, committed_batches, read_batches, read_layout
+from marquee.plans.layouts import batch_root, read_batches, read_layout
 from marquee.sources import store
 
-DEFAULT_CHUNK = 1_000_000
 INSERT_ID_SCHEMA = T.StructType([T.StructField("insert_id", T.LongType())])
 
 
-def last_applied(spark: SparkSession, root: str) -> int | None:
-    """Largest insert_id already committed into a target, or None."""
-    ids = [int(name.split("_")[1]) for name in committed_batches(spark, root)
-           if name.startswith("batch=upto_")]
-    return max(ids) if ids else None
-
-
 def write_batch(df: DataFrame, root: str, tag: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as one new batch folder of ``root``; it counts once committed."""
     path = f"{batch_root(root)}/batch={tag}_{uuid.uuid4().hex[:12]}"
-    store.write_table(df, path, "create", partition_by)
+    store.write_committed(df, path, partition_by)
     return path
 
 
@@ -48,43 +37,34 @@ def not_stored(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
 
 
 def route_batch(spark: SparkSession, targets: dict[str, str], valid: DataFrame,
-                in_order: bool = True) -> None:
+                stop_after: int | None = None) -> int:
     """Apply valid inserts (any order) to every target that has not applied them yet.
 
     ``targets`` maps ``range``, ``round_robin`` and optionally ``base`` to paths.
-    With ``in_order`` no insert comes after one with a higher insert_id, so the
-    last id stored tells what is left to do; else ids are compared one by one.
+    ``stop_after`` ends the run after that many targets were written (a planned stop).
+    Returns how many were.
     """
+    written = 0
     for kind, root in targets.items():
-        if in_order:
-            last = last_applied(spark, root)
-            rows = valid if last is None else valid.where(F.col("insert_id") > F.lit(last))
-        else:
-            rows = not_stored(spark, root, valid)
-        top = rows.agg(F.max("insert_id").alias("m")).first()["m"]
-        if top is None:
+        rows = not_stored(spark, root, valid)
+        if written == stop_after or rows.isEmpty():
             continue
-        if kind == "range":
-            routed = INS.range_targets(spark, root, rows)
-        elif kind == "round_robin":
-            stored = read_layout(spark, root).count()
-            routed = INS.round_robin_targets(spark, root, rows, stored)
+        if kind == "base":
+            write_batch(rows.select("userid", "movieid", "rating", "insert_id"), root, "feed")
         else:
-            write_batch(rows.select("userid", "movieid", "rating", "insert_id"), root, f"upto_{top}")
-            continue
-        write_batch(routed.select("userid", "movieid", "rating", "insert_id", "part"), root,
-                    f"upto_{top}", ["part"])
+            routed = (INS.range_targets(spark, root, rows) if kind == "range" else
+                      INS.round_robin_targets(spark, root, rows, read_layout(spark, root).count()))
+            write_batch(routed.select("userid", "movieid", "rating", "insert_id", "part"), root, "feed", ["part"])
+        written += 1
+    return written
 
 
 def apply_feed_resumable(spark: SparkSession, range_root: str, round_robin_root: str,
                          feed: DataFrame, base_path: str | None = None,
-                         quarantine_path: str | None = None, chunk_size: int = DEFAULT_CHUNK,
-                         stop_after_chunks: int | None = None) -> int:
-    """Apply the feed in insert_id order, ``chunk_size`` valid inserts per commit.
+                         quarantine_path: str | None = None, stop_after: int | None = None) -> int:
+    """Apply the feed with one commit per target; see ``route_batch`` for the result.
 
-    Run it again with the same arguments after any stop; it resumes from the
-    first insert_id some target has not applied.  ``stop_after_chunks`` ends
-    the run early (a planned stop).  Returns the number of chunks applied.
+    Run it again with the same arguments after any stop.
     """
     targets = {"range": range_root, "round_robin": round_robin_root}
     if base_path:
@@ -92,15 +72,4 @@ def apply_feed_resumable(spark: SparkSession, range_root: str, round_robin_root:
     valid, invalid = INS.split_valid(spark, range_root, feed)
     if quarantine_path:
         store.write_table(invalid, quarantine_path, "replace")
-    marks = [last_applied(spark, r) for r in targets.values()]
-    done = None if any(m is None for m in marks) else min(marks)
-    remaining = valid if done is None else valid.where(F.col("insert_id") > F.lit(done))
-    ranked = with_ordinal(remaining, INS.insert_order(), "_j")
-    total = ranked.count()
-    chunks = (total + chunk_size - 1) // chunk_size
-    for k in range(chunks):
-        if stop_after_chunks is not None and k >= stop_after_chunks:
-            return k
-        chunk = ranked.where((F.col("_j") >= k * chunk_size) & (F.col("_j") < (k + 1) * chunk_size))
-        route_batch(spark, targets, chunk.drop("_j"))
-    return chunks
+    return route_batch(spark, targets, valid, stop_after)

@@ -65,14 +65,12 @@ def append_to_layout(routed: DataFrame, root: str) -> None:
     layout's readers see them only once the write job committed, so a stopped
     insert never leaves part of a batch visible.
     """
-    store.write_table(routed.select("userid", "movieid", "rating", "part"), _batch_path(root),
-                      "create", ["part"])
+    store.write_committed(routed.select("userid", "movieid", "rating", "part"), _batch_path(root), ["part"])
 
 
 def append_to_base(valid: DataFrame, base_path: str) -> None:
     """Append valid inserts to the base table as one committed batch."""
-    store.write_table(valid.select("userid", "movieid", "rating"), _batch_path(base_path),
-                      "create")
+    store.write_committed(valid.select("userid", "movieid", "rating"), _batch_path(base_path))
 
 
 def range_insert(spark: SparkSession, root: str, inserts: DataFrame,

@@ -416,13 +416,12 @@ GROUP BY i.insert_id, i.layout, i.expected_part
 """
 
 
-def restart_rating_inserts(spark: SparkSession, root: str,
-                           chunk_size: int = 1_000_000) -> DataFrame:
+def restart_rating_inserts(spark: SparkSession, root: str) -> DataFrame:
     """Apply the feed with a durable record of progress; the final layouts."""
     from marquee.plans.feed_routing import apply_feed_resumable
     paths = built_layouts(spark, root, name="restart-inserts")
     apply_feed_resumable(spark, paths["range"], paths["round_robin"], _feed(spark, root),
-                         paths["base"], f"{paths['work']}/quarantine", chunk_size)
+                         paths["base"], f"{paths['work']}/quarantine")
     return L.labelled(spark, {"range": paths["range"], "round_robin": paths["round_robin"]})
 
 

@@ -71,6 +71,17 @@ def committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS}")
 
 
+def write_committed(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write a new folder that readers take up once it is marked as committed.
+
+    Raises if the write left no marker, because its rows would never be read.
+    """
+    write_table(df, path, "create", partition_by)
+    if not committed(df.sparkSession, path):
+        raise RuntimeError(f"{path} has no {SUCCESS} marker; set "
+                           "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs to true")
+
+
 def versions(spark: SparkSession, root: str) -> list[str]:
     """Committed version folder names of a versioned table, oldest first."""
     return [name for name in list_children(spark, root)
@@ -96,7 +107,7 @@ def commit_version(df: DataFrame, root: str, create: bool = False) -> str:
         raise FileExistsError(f"table already exists: {root}")
     number = max((int(n[1:]) for n in names), default=0) + 1
     path = f"{root}/v{number:010d}"
-    df.write.mode("errorifexists").parquet(path)
+    write_committed(df, path)
     return path
 
 

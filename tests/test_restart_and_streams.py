@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import dedupe as D
@@ -60,19 +61,40 @@ def test_restart_after_stops_equals_one_run(spark, tmp_path):
     want = _expected(spark, str(tmp_path / "once"))
     paths = _build(spark, str(tmp_path / "again"))
     args = (spark, paths["range"], paths["round_robin"], _feed_df(spark), paths["base"])
-    assert FR.apply_feed_resumable(*args, chunk_size=3, stop_after_chunks=1) == 1
+    assert FR.apply_feed_resumable(*args, stop_after=1) == 1
     # A write cut short: files in a batch folder whose job never committed.
     broken = f"{L.batch_root(paths['round_robin'])}/batch=upto_99_cut"
     _feed_df(spark).write.parquet(broken)
     os.remove(f"{broken}/_SUCCESS")
-    FR.apply_feed_resumable(*args, chunk_size=3, stop_after_chunks=2)
-    FR.apply_feed_resumable(*args, chunk_size=3)
-    FR.apply_feed_resumable(*args, chunk_size=3)
+    assert FR.apply_feed_resumable(*args, stop_after=1) == 1
+    assert FR.apply_feed_resumable(*args) == 1
+    assert FR.apply_feed_resumable(*args) == 0
     assert _rows(spark, paths) == want
     base = L.read_base(spark, paths["base"]).count()
     assert base == 20 + sum(1 for _, _, _, r in FEED if r is not None and 0 <= r <= 5)
 
 
+def test_inserts_below_the_highest_stored_id_are_applied(spark, tmp_path):
+    paths = _build(spark, str(tmp_path))
+    rated = [(i, 200 + i, i, 1.0) for i in range(1, 11)]
+    for rows in (rated[5:], rated):
+        FR.apply_feed_resumable(spark, paths["range"], paths["round_robin"], _feed_df(spark, rows), paths["base"])
+    for root in (paths["range"], paths["round_robin"]):
+        assert L.read_layout(spark, root).count() == 30
+    assert L.read_base(spark, paths["base"]).count() == 30
+
+
+def test_a_write_without_marker_is_an_error(spark, tmp_path):
+    paths = _build(spark, str(tmp_path))
+    conf, key = spark.sparkContext._jsc.hadoopConfiguration(), "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    conf.set(key, "false")
+    try:
+        with pytest.raises(RuntimeError, match="marker"):
+            INS.range_insert(spark, paths["range"], _feed_df(spark))
+    finally:
+        conf.unset(key)
+
+
 def test_stream_routing_in_small_batches_equals_one_run(spark, tmp_path):
     want = _expected(spark, str(tmp_path / "once"))
     paths = _build(spark, str(tmp_path / "stream"))
