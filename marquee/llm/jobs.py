@@ -22,7 +22,7 @@ from marquee.llm.mixing import mixed
 from marquee.llm.near_dedup import near_duplicates
 from marquee.llm.sharding import shard_slots
 from marquee.llm.token_alignment import align_tokens
-from marquee.llm.toxicity import score_toxicity
+from marquee.llm.toxicity import TRAINING_ROWS, score_toxicity
 from marquee.llm.url_filter import Rule, judge_urls
 from marquee.llm.vector_search import nearest_vectors
 
@@ -39,11 +39,16 @@ URL_RULES = (
 )
 
 
-def toxicity_examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled texts outside the held-out quarter of the documents."""
-    known = labels.select(F.col("doc_id").alias("labelled_id"), F.col("toxic").alias("label"))
-    return documents.where(fold(F.col("doc_id"), 4) != 2).join(
-        known, F.col("doc_id") == F.col("labelled_id")).select("text", "label")
+def toxicity_examples(documents: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
+    """At most ``most`` different labelled texts outside the held-out quarter of the documents.
+
+    They are drawn by hash from ids alone, so only the chosen texts are moved.
+    """
+    texts = documents.where("text IS NOT NULL").where(fold(F.col("doc_id"), 4) != 2).select("doc_id", "text")
+    known = labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").alias("label"))
+    drawn = texts.select("doc_id", F.xxhash64("text").alias("draw")).join(known, "doc_id").groupBy("draw").agg(
+        F.min(F.struct("doc_id", "label")).alias("row")).orderBy("draw").limit(most).select("row.*")
+    return texts.join(F.broadcast(drawn), "doc_id").select("text", "label")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import materialized
+from marquee.llm.common import free_unused, materialized
 from marquee.llm.components import components
 from marquee.llm.words import join_hash, mix, word_hashes
 
@@ -76,7 +76,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def _describe(width: int, coordinates: int) -> Callable[[Batches], Batches]:
-    """Set size, 128-bit set fingerprint and signature of every text.
+    """Set size, 128-bit set fingerprint, signature and parities of every text.
 
     A signature is one whole number for each coordinate: its number, then its value.
     """
@@ -86,20 +86,23 @@ def _describe(width: int, coordinates: int) -> Callable[[Batches], Batches]:
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            sizes, marks, signatures = [], [], []
+            sizes, marks, signatures, parities = [], [], [], []
             for grams in shingle_sets(batch.column(1), width):
                 sizes.append(len(grams))
                 if not len(grams):
                     marks.append(None)
                     signatures.append(None)
+                    parities.append(None)
                     continue
                 marks.append(np.array([mix(grams).sum(dtype=np.uint64),
                                        mix(grams ^ flips[0]).sum(dtype=np.uint64)]).tobytes())
                 low = [((grams ^ a) * b).min() for a, b in zip(flips, factors, strict=True)]
                 signatures.append(places + (np.array(low) >> np.uint64(32)).astype(np.int64))
+                parities.append(_parities(grams))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()),
-                 pa.array(signatures, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "mark", "signature"])
+                 *[pa.array(x, pa.list_(pa.int64())) for x in (signatures, parities)]],
+                ["doc_id", "n_shingles", "mark", "signature", "parities"])
 
     return run
 
@@ -114,15 +117,13 @@ def _parities(grams: np.ndarray) -> np.ndarray:
 
 
 def _full_sets(width: int) -> Callable[[Batches], Batches]:
-    """The shingle set of every text and its parities, under the node the text stands for."""
+    """The shingle set of every text, under the node the text stands for."""
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            grams = list(shingle_sets(batch.column(1), width))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([x.tobytes() for x in grams], pa.binary()),
-                 pa.array([_parities(x) for x in grams], pa.list_(pa.int64()))],
-                ["node", "value", "parities"])
+                [batch.column(0), pa.array([x.tobytes() for x in shingle_sets(batch.column(1), width)],
+                                           pa.binary())], ["node", "value"])
 
     return run
 
@@ -144,9 +145,9 @@ def _confirmed(percent: int) -> Callable[[Batches], Batches]:
 
 
 def _digest(signature: Column) -> Column:
-    """One byte of every coordinate's value, each with the coordinate's number."""
-    return F.transform(signature, lambda value: F.shiftright(value, 32).cast("int") * 256
-                       + value.bitwiseAND(F.lit(255)).cast("int"))
+    """Eleven bits of every coordinate's value with the coordinate's number, in two bytes each."""
+    return F.transform(signature, lambda value: (F.shiftright(value, 32) * 2048 + value.bitwiseAND(
+        F.lit(2047)) - 32768).cast("short"))
 
 
 def _prefixes(nodes: DataFrame, min_matches: int) -> DataFrame:
@@ -251,7 +252,7 @@ def _all_candidates(postings: DataFrame, sets: DataFrame, percent: int, min_matc
     crossed = F.transform(F.sequence(F.lit(0), rows - 1), lambda i: F.struct(
         i.alias("row"), column.alias("column")))
     member = F.struct("node", "n_shingles", F.xxhash64("part").alias("part"), outer.alias("outer"),
-                      F.transform("digest", lambda x: (x % 256 - 128).cast("byte")).alias("digest"),
+                      F.transform("digest", lambda x: (F.pmod(x, F.lit(256)) - 128).cast("byte")).alias("digest"),
                       "parities")
     known = sets.groupBy("node").agg(F.first("parities").alias("parities"))
     blocks = postings.join(known, "node").join(lists.where("n > most.n"), "token").select(
@@ -262,17 +263,21 @@ def _all_candidates(postings: DataFrame, sets: DataFrame, percent: int, min_matc
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _side_by_side(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with the ``value`` of either node as ``left`` and ``right``.
+def _side_by_side(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """``pairs`` (a, b) with the shingle sets of both nodes as ``left`` and ``right``.
 
-    Only the values that some pair needs are shuffled, as long as the pairs are few
-    enough to be sent to every executor; that is counted first.
+    Sets are built only for the texts (node, text) that some pair needs.  Those are found
+    without a shuffle of texts as long as the pairs are few enough to be sent to every
+    executor; that is counted first.
     """
     asked = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
+    nodes = asked.select("node").distinct()
     if pairs.count() <= BROADCAST_PAIRS:
-        asked = F.broadcast(asked)
+        asked, nodes = F.broadcast(asked), F.broadcast(nodes)
+    sets = texts.join(nodes, "node", "left_semi").mapInArrow(_full_sets(width), texts.select(
+        "node", F.lit(None).cast("binary").alias("value")).schema)
     value = lambda side: F.first(F.when(F.col("node") == F.col(side), F.col("value")), True)
-    return values.join(asked, "node").groupBy("a", "b").agg(
+    return sets.join(asked, "node").groupBy("a", "b").agg(
         value("a").alias("left"), value("b").alias("right"))
 
 
@@ -288,23 +293,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and link with nothing.  Rows that repeat an id count as one document.  A row
     without an id joins the group of its text but never names it, so a group of
     such rows alone has a null ``component_id`` and its rows are kept.
+    ``coordinates`` is 32 at most.
     """
+    if not min_matches <= coordinates <= 32:
+        raise ValueError("coordinates must be between min_matches and 32")
     described = materialized(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col)).mapInArrow(
         _describe(width, coordinates), docs.select(
             F.col(id_col).alias("doc_id"), F.lit(0).cast("long").alias("n_shingles"),
             F.lit(None).cast("binary").alias("mark"),
-            F.lit(None).cast("array<long>").alias("signature")).schema))
+            F.lit(None).cast("array<long>").alias("signature"),
+            F.lit(None).cast("array<long>").alias("parities")).schema))
     nodes = described.where("mark IS NOT NULL").groupBy("mark").agg(
         F.min("doc_id").alias("node"), F.first("signature").alias("signature"),
+        F.first("parities").alias("parities"),
         F.first("n_shingles").alias("n_shingles"))
     named = nodes.where("node IS NOT NULL").dropDuplicates(["node"])
     postings = materialized(_prefixes(named, min_matches).withColumn(
         "part", F.col("node")))
-    busy = postings.select("node").distinct()
-    texts = docs.select(F.col(id_col).alias("node"), F.col(text_col)).join(busy, "node", "left_semi")
-    sets = materialized(texts.mapInArrow(_full_sets(width), docs.select(
-        F.col(id_col).alias("node"), F.lit(None).cast("binary").alias("value"),
-        F.lit(None).cast("array<long>").alias("parities")).schema))
+    texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text"))
 
     labels = named.select("node", F.col("node").alias("component")).where("false")
 
@@ -312,19 +318,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         """Join the groups of all pairs that the full sets confirm; how many there are."""
         nonlocal labels
         met = materialized(pairs)
-        found = materialized(_side_by_side(met, sets).mapInArrow(_confirmed(percent), met.schema))
+        found = materialized(_side_by_side(met, texts, width).mapInArrow(_confirmed(percent), met.schema))
         if links := found.count():
             labels = components(found.union(labels.toDF("a", "b")))
         return links
 
+    def narrow() -> None:
+        """Keep the lists that are still open, and free what earlier passes left on disk."""
+        nonlocal postings
+        postings = materialized(_open_lists(postings, labels))
+        free_unused(docs.sparkSession)
+
     first = links = link(_candidates(postings, 0, percent, min_matches))
     turn = 1
-    postings = materialized(_open_lists(postings, labels))
+    narrow()
     while links > FEW_LINKS * first:
         links = link(_candidates(postings, turn, percent, min_matches))
-        postings = materialized(_open_lists(postings, labels))
+        narrow()
         turn += 1
-    link(_all_candidates(postings, sets, percent, min_matches))
+    link(_all_candidates(postings, named.select("node", "parities"), percent, min_matches))
     own = nodes.select("mark", "node")
     own = own.join(labels, "node", "left").select(
         "mark", F.coalesce("component", "node").alias("group_id"))
