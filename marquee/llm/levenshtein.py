@@ -13,9 +13,16 @@ class FuzzyTrie:
     distances; a branch is left as soon as no distance in the row is in reach.
     """
 
-    def __init__(self, terms: Iterable[str], reach: tuple[int, ...] = (6, 12)):
-        """``reach`` holds the term lengths from which one, two, ... edits are allowed."""
+    def __init__(self, terms: Iterable[str], reach: tuple[int, ...] = (6, 12), slips_from: int = 4):
+        """``reach`` holds the term lengths from which one, two, ... edits are allowed.
+
+        So many words are one edit away from a shorter term that only the commonest slip
+        counts there: two neighbours swapped, from ``slips_from`` letters on.
+        """
         self.reach = reach
+        terms = sorted(terms)
+        self.slips = {term[:i] + term[i + 1] + term[i] + term[i + 2:]: term
+                      for term in terms if slips_from <= len(term) < reach[0] for i in range(len(term) - 1)}
         self.root: dict = {}
         self.most = 0
         for term in terms:
@@ -30,7 +37,7 @@ class FuzzyTrie:
 
     def nearest(self, word: str) -> tuple[str, int] | None:
         """The closest term within its allowed edits, and the distance; ties by spelling."""
-        best: tuple[int, str] | None = None
+        best: tuple[int, str] | None = (1, self.slips[word]) if word in self.slips else None
         stack = [(self.root, tuple(range(len(word) + 1)))]
         while stack:
             node, row = stack.pop()
@@ -52,7 +59,7 @@ class FuzzyTrie:
         A term cut into one more part than edits are allowed keeps a part intact: its
         start, its end, or a part between that the edits may have moved.
         """
-        found, stack = set(), [self.root]
+        found, stack = {f"^{re.escape(slip)}$" for slip in self.slips}, [self.root]
         while stack:
             for char, child in stack.pop().items():
                 if char != "":
