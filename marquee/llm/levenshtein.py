@@ -54,12 +54,12 @@ class FuzzyTrie:
         return (best[1], best[0]) if best else None
 
     def patterns(self) -> list[str]:
-        """Regular expressions of which every word in reach of a term matches one.
+        """Regular expressions of which every word in reach of a term matches one, but for ``slips``.
 
         A term cut into one more part than edits are allowed keeps a part intact: its
         start, its end, or a part between that the edits may have moved.
         """
-        found, stack = {f"^{re.escape(slip)}$" for slip in self.slips}, [self.root]
+        found, stack = set(), [self.root]
         while stack:
             for char, child in stack.pop().items():
                 if char != "":

@@ -23,10 +23,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import materialized
+from marquee.llm.common import bound, materialized
 from marquee.llm.levenshtein import FuzzyTrie
 
 #: Most labelled texts that lexicon and regression are fitted on, chosen by hash.
@@ -106,25 +106,42 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
     return Lexicon(stems, words)
 
 
+def _any_part(words: pa.Array, patterns: list[str]) -> np.ndarray:
+    """Which words match a pattern: letters, after ``^`` at the start, before ``$`` at the end.
+
+    Starts and ends are looked up in sets, as one expression of hundreds of them is slow.
+    """
+    found = np.zeros(len(words), bool)
+    for parts, at_end in (([p[1:] for p in patterns if p[0] == "^"], False),
+                          ([p[:-1] for p in patterns if p[-1] == "$"], True)):
+        for size in {len(part) for part in parts}:
+            cut = pc.utf8_slice_codeunits(words, -size) if at_end else pc.utf8_slice_codeunits(words, 0, size)
+            found |= pc.is_in(cut, pa.array(parts, pa.string())).to_numpy(zero_copy_only=False)
+    if inside := [p for p in patterns if p[0] != "^" and p[-1] != "$"]:
+        found |= pc.match_substring_regex(words, "|".join(inside)).to_numpy(zero_copy_only=False)
+    return found
+
+
 def _hits(lexicon: Lexicon) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """Weight of every distinct word, and whether it is a misspelled term."""
     trie = FuzzyTrie(lexicon.words)
-    near_terms = "|".join(trie.patterns())
-    starts = "|".join(sorted(map(re.escape, lexicon.stems)))
+    near_terms, slips = trie.patterns(), pa.array(list(trie.slips), pa.string())
+    starts = [f"^{stem}" for stem in lexicon.stems]
 
     def look_up(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         weights, wrong = np.zeros(len(words)), np.zeros(len(words), bool)
         if starts:
-            for i in np.flatnonzero(pc.match_substring_regex(words, f"^(?:{starts})")):
+            for i in np.flatnonzero(_any_part(words, starts)):
                 word = words[int(i)].as_py()
                 weights[i] = max(lexicon.stems.get(word[:n], 0.0) for n in STEMS)
         if near_terms:
-            for i in np.flatnonzero(pc.match_substring_regex(words, near_terms)):
+            slipped = pc.is_in(words, slips).to_numpy(zero_copy_only=False)
+            for i in np.flatnonzero(_any_part(words, near_terms) | slipped):
                 word = words[int(i)].as_py()
                 if not weights[i] and word in lexicon.words:
                     weights[i] = lexicon.words[word]
-                elif not weights[i] and (near := trie.nearest(word)):
-                    weights[i], wrong[i] = lexicon.words[near[0]], True
+                elif not weights[i] and (found := trie.nearest(word)):
+                    weights[i], wrong[i] = lexicon.words[found[0]], True
         return weights, wrong
 
     return look_up
@@ -185,6 +202,16 @@ def _measured(df: DataFrame, lexicon: Lexicon) -> DataFrame:
     return df.mapInArrow(_measure(lexicon), schema)
 
 
+def _passage(text: Column) -> Column:
+    """Hash of one run of five words that near copies of a text most often share.
+
+    It is the run with the lowest hash, so a changed word elsewhere does not move it.
+    """
+    return bound(F.split(F.lower(text), r"\s+"), lambda words: F.array_min(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1))),
+        lambda i: F.xxhash64(F.slice(words, i, 5)))))
+
+
 def score_toxicity(docs: DataFrame, labelled: DataFrame, keep: list[str], text_col: str = "text",
                    training_rows: int = TRAINING_ROWS) -> DataFrame:
     """The columns ``keep`` of every row of ``docs``, and ``score`` from 0 to 1.
@@ -192,12 +219,14 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, keep: list[str], text_c
     ``labelled`` has columns ``text`` and ``label`` (1 toxic, 0 not); rows where
     either is null are left out.  A null or empty text has no hits and gets the low
     score of such texts.  If the labels are all alike or missing, every row gets
-    their mean, or 0.  Repeated rows are scored each time.
+    their mean, or 0.  Repeated rows are scored each time.  Of labelled near copies most
+    are left out, or every word of a much copied toxic text would pass for a toxic term.
     """
     draw = F.xxhash64("text")
     sample = materialized(labelled.where("text IS NOT NULL AND label IS NOT NULL").select(
         F.col("label").cast("double").alias("label"), "text").orderBy(draw, "text").limit(
-        training_rows).dropDuplicates(["text"]).repartition(labelled.sparkSession.sparkContext.defaultParallelism))
+        training_rows).withColumn("passage", _passage(F.col("text"))).dropDuplicates(["passage", "label"]).drop(
+        "passage").repartition(labelled.sparkSession.sparkContext.defaultParallelism))
     rate = sample.agg(F.avg("label")).first()[0]
     if rate in (None, 0.0, 1.0):
         return docs.select(*keep, F.lit(rate or 0.0).alias("score"))

@@ -48,7 +48,7 @@ def test_fuzzy_trie_finds_terms_within_their_edits():
     assert trie.nearest("mroon") == ("moron", 1)  # but for swapped neighbours
     trie = FuzzyTrie(["idiot", "fat"])
     assert (trie.nearest("idoit"), trie.nearest("idiot"), trie.nearest("aft")) == (("idiot", 1), ("idiot", 0), None)
-    assert "^idoit$" in trie.patterns()
+    assert trie.slips["idoit"] == "idiot"
 
 
 def test_toxicity_learns_terms_and_their_misspellings(spark):
