@@ -20,11 +20,17 @@ PART_TURNS = 256
 OPEN, CLOSE = "<|start|>", "<|end|>\n"
 
 
+def _escaped(text: Column) -> Column:
+    """``text`` with a bar added after each ``<|``, so that it holds no marker; reversible."""
+    return F.replace(text, F.lit("<|"), F.lit("<||"))
+
+
 def _header(role: Column, viewer: Column, narrators: tuple[str, ...]) -> Column:
     """What stands before a message: the role it has in the viewer's eyes, and its name."""
-    return F.when(role.isin(*narrators), F.concat(F.lit(OPEN), role, F.lit("\n"))).when(
+    name = _escaped(F.translate(role, "\r\n", "  "))
+    return F.when(role.isin(*narrators), F.concat(F.lit(OPEN), name, F.lit("\n"))).when(
         role == viewer, F.lit(f"{OPEN}assistant\n")).otherwise(
-        F.concat(F.lit(f"{OPEN}user name="), role, F.lit("\n")))
+        F.concat(F.lit(f"{OPEN}user name="), name, F.lit("\n")))
 
 
 def participant_views(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
@@ -41,7 +47,8 @@ def participant_views(turns: DataFrame, conv_col: str = "conv_id", turn_col: str
     Messages are in order of turn, then role and text; those without a turn come
     last, in a part of their own with the number null.  A null role is the speaker
     ``unknown`` and a null text an empty message.  Repeated rows are repeated
-    messages.  A dialogue of narrators alone has no participant and no view.
+    messages.  Markers inside a message or name are escaped by a second bar
+    (``<||start|>``), so no speaker can open a turn for another.  A dialogue of narrators alone has no participant and no view.
     """
     said = turns.select(
         F.col(conv_col).alias("conv_id"), F.col(turn_col).alias("turn"),
@@ -55,7 +62,7 @@ def participant_views(turns: DataFrame, conv_col: str = "conv_id", turn_col: str
 
     def rendered(message: Column) -> Column:
         head = _header(message["role"], F.col("speaker"), narrators)
-        return F.struct(head.alias("head"), F.concat(message["text"], F.lit(CLOSE)).alias("body"),
+        return F.struct(head.alias("head"), F.concat(_escaped(message["text"]), F.lit(CLOSE)).alias("body"),
                         (message["role"] == F.col("speaker")).alias("own"))
 
     def add(state: Column, piece: Column) -> Column:
