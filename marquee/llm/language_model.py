@@ -2,9 +2,10 @@
 
 The automaton's states are the contexts seen in the training texts.  From a
 state, a word either follows an arc of its own or the failure arc to the next
-shorter context, whose weight is what smoothing leaves for unseen words.  A text
-is read once from left to right, and the state carried from word to word is the
-longest context just read.
+shorter context, whose weight is what smoothing leaves for unseen words.  The
+automaton is not stored as a graph: a state is the count of a context, and the arcs
+of all words of a block are weighed together, those of the shortest contexts first.
+This gives the sums of a walk from left to right.
 
 The model of a large corpus fits no single machine, so it is never gathered.
 Texts are dealt into blocks of bounded size.  Each block asks for the counts of

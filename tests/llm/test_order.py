@@ -85,6 +85,17 @@ def test_a_message_cannot_open_a_turn_of_its_own(spark):
         assert messages[0].removesuffix("<|end|>\n").replace("<||", "<|") == false_turn
 
 
+def test_stages_keep_columns_named_like_their_own(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = [(1, "a calm day", "a", 0.9, 7, 8, False), (2, None, None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, score double, "
+                                       "mix_slot long, mix_seq long, on_target boolean")
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.mix_sources):
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns
+        assert sorted(map(tuple, kept.collect())) == rows
+
+
 def test_pipeline_keeps_clean_documents_and_shards_them(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     before = spark.read.parquet(f"{folder}/documents.parquet")
