@@ -21,11 +21,17 @@ from marquee.llm.toxicity import score_toxicity
 from marquee.session import fresh_path
 
 
+def set_apart(docs: DataFrame, *names: str) -> DataFrame:
+    """``docs`` with other names for columns that are called like one a stage adds."""
+    return docs.toDF(*[f"__own_{c}" if c in names else c for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents below the toxicity threshold; null and empty texts stay."""
     examples = toxicity_examples(table(spark, folder, "documents"), table(spark, folder, "labels"))
-    return score_toxicity(docs, examples, docs.columns).where(
-        F.col("score") < TOXIC_FROM).select(*docs.columns)
+    own = set_apart(docs, "score")
+    return score_toxicity(own, examples, own.columns).where(
+        F.col("score") < TOXIC_FROM).select(*own.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,7 +52,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The same documents, stored in an order that keeps sources at their target shares."""
     order = ["mix_slot", "mix_seq"]
-    return mixed(docs).repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
+    own = set_apart(docs, *order, "on_target")
+    return mixed(own).repartitionByRange(*order).sortWithinPartitions(*order).select(
+        *own.columns).toDF(*docs.columns)
 
 
 def stored_order(docs: DataFrame) -> Column:
