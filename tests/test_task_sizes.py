@@ -36,6 +36,12 @@ def test_similar_movies_tasks_follow_the_pairs(spark, ratings, monkeypatch):
     assert fewest_partitions(similar.similar_movies(ratings)) >= ROWS * 6 // 100
 
 
+def test_recommendation_tasks_follow_the_ratings(spark, ratings, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_A_TASK", 10)
+    movies = spark.createDataFrame([(m, f"t{m}") for m in range(6)], ANALYTICAL_SCHEMAS["movies"])
+    assert fewest_partitions(top_picks.recommend_all_users(ratings, movies)) >= ROWS // 10
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_rows_of_one_key_are_spread_and_joined_once(spark, how, monkeypatch):
     rows = spark.range(2000).select(F.when(F.col("id") > 5, 1).otherwise(F.col("id")).alias("key"), "id")
