@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.buckets import range_bucket
+from marquee.session import ensure_checkpoint_dir
 
 ROW = ["userid", "movieid", "rating"]
 
@@ -112,16 +113,18 @@ def sweep_assignments(ranked: DataFrame, counts: list[int], lo: float = 0,
 
 
 def fingerprint(rows: DataFrame, groups: list[str]) -> DataFrame:
-    """Per group: row count and two exact sums of independent 64-bit row hashes.
+    """Per group: row count ``fp_rows`` and exact sums of two independent 64-bit row hashes.
 
     Equal multisets of (userid, movieid, rating) give equal fingerprints in any
     order; a lost and a doubled row cancel only if their hashes collide in both
-    sums.  Each task folds its rows to one row per group before the shuffle.
+    sums.  Each hash is summed in three pieces of at most 22 bits, which whole
+    numbers hold for any table.  Each task folds its rows to one row per group
+    before the shuffle.
     """
-    h1 = F.xxhash64(*ROW).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.lit("marquee"), *reversed(ROW)).cast("decimal(38,0)")
+    hashes = [F.xxhash64(*ROW), F.xxhash64(F.lit("marquee"), *reversed(ROW))]
+    pieces = [F.shiftrightunsigned(h, start).bitwiseAND(F.lit((1 << 22) - 1)) for h in hashes for start in (0, 22, 44)]
     return rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("fp_rows"),
-                                     F.sum(h1).alias("fp_h1"), F.sum(h2).alias("fp_h2"))
+                                     *[F.sum(p).alias(f"fp_{i}") for i, p in enumerate(pieces)])
 
 
 def sweep_report(spark: SparkSession, source: DataFrame, stored: DataFrame,
@@ -133,11 +136,14 @@ def sweep_report(spark: SparkSession, source: DataFrame, stored: DataFrame,
     complete) from a doubled one (not disjoint).
     """
     total = source.count()
-    want = fingerprint(source, []).first()
-    got = fingerprint(stored, ["layout", "n"]).collect()
-    same = {(r["layout"], r["n"]) for r in got
-            if (r["fp_rows"], r["fp_h1"], r["fp_h2"]) == (want["fp_rows"], want["fp_h1"],
-                                                           want["fp_h2"])}
+    want = fingerprint(source, [])
+    marks = want.columns
+    ensure_checkpoint_dir(spark)
+    # Stored rows are many times the source's, so they are read once for marks and sizes.
+    parts = fingerprint(stored, ["layout", "n", "part"]).checkpoint(eager=True)
+    got = parts.groupBy("layout", "n").agg(*[F.sum(m).alias(m) for m in marks]).collect()
+    expected = want.first()
+    same = {(r["layout"], r["n"]) for r in got if all(r[m] == expected[m] for m in marks)}
     grid_keys = [(lay, n) for lay in ("range", "round_robin") for n in counts]
     differ = [k for k in grid_keys if k not in same]
     flags = spark.createDataFrame(
@@ -149,7 +155,7 @@ def sweep_report(spark: SparkSession, source: DataFrame, stored: DataFrame,
         audited = keys.join(multiset_audit(source, suspect, ["layout", "n"]), ["layout", "n"],
                             "left")
         flags = flags.unionByName(audited.select("layout", "n", *audit_flags(audited, total)))
-    sizes = stored.groupBy("layout", "n", "part").agg(F.count(F.lit(1)).alias("rows"))
+    sizes = parts.select("layout", "n", "part", F.col("fp_rows").alias("rows"))
     grid = partition_grid(spark, ["range", "round_robin"], counts)
     spread = (grid.join(sizes, ["layout", "n", "part"], "left")
               .groupBy("layout", "n")

@@ -51,3 +51,19 @@ def test_rows_of_one_key_are_spread_and_joined_once(spark, how, monkeypatch):
     found = joins.keyed_join(rows, lookup, "key", "id", 40, how)
     assert sorted(map(str, found.collect())) == want
     assert fewest_partitions(found) == 40 and "__share" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sweep_reads_the_stored_layouts_once(spark):
+    source = spark.range(50).select(F.col("id").alias("userid"), F.col("id").alias("movieid"),
+                                    (F.col("id") % 6).cast("double").alias("rating"), F.col("id").alias("_k"))
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    stored = audit.sweep_assignments(source, [1, 3])
+    report = audit.sweep_report(spark, source.drop("_k"), stored.mapInArrow(counted, stored.schema), [1, 3]).collect()
+    assert seen.value == 50 * 4
+    assert len(report) == 4 and all(r.complete and r.disjoint and r.reconstructs for r in report)
