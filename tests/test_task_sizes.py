@@ -42,6 +42,12 @@ def test_recommendation_tasks_follow_the_ratings(spark, ratings, monkeypatch):
     assert fewest_partitions(top_picks.recommend_all_users(ratings, movies)) >= ROWS // 10
 
 
+def test_report_tasks_follow_the_ratings(spark, ratings, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_A_TASK", 10)
+    reports = spark.createDataFrame([], BOX_OFFICE_SCHEMA)
+    assert fewest_partitions(as_of.rating_at_reports(reports, ratings)) >= ROWS // 10
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_rows_of_one_key_are_spread_and_joined_once(spark, how, monkeypatch):
     rows = spark.range(2000).select(F.when(F.col("id") > 5, 1).otherwise(F.col("id")).alias("key"), "id")
