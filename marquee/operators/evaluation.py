@@ -7,21 +7,23 @@ costs one row per rating, not one per pair of movies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.joins import keyed_join, tasks_for
 from marquee.operators.analytics import mean_of, movie_rating_totals
 from marquee.operators.recommend import similarity
+from marquee.session import ensure_checkpoint_dir
 
 
-def hidden_ratings(ratings: DataFrame) -> DataFrame:
-    """(userid, movieid, rating): the latest rating of every user with two or more.
+def with_hidden(ratings: DataFrame) -> DataFrame:
+    """(userid, movieid, rating, hidden): whether it is the latest of its user's two or more ratings.
 
     Equal timestamps are decided by the higher movieid.
     """
-    latest = F.max(F.struct("timestamp", "movieid", "rating")).alias("latest")
-    return ratings.groupBy("userid").agg(latest, F.count(F.lit(1)).alias("n")).where("n > 1").select(
-        "userid", "latest.movieid", "latest.rating")
+    own = Window.partitionBy("userid").orderBy(F.desc("timestamp"), F.desc("movieid"))
+    place, after = F.row_number().over(own), F.lead("movieid").over(own)
+    return ratings.select("userid", "movieid", "rating", ((place == 1) & after.isNotNull()).alias("hidden"))
 
 
 def evaluate_recommender(ratings: DataFrame) -> DataFrame:
@@ -31,17 +33,18 @@ def evaluate_recommender(ratings: DataFrame) -> DataFrame:
     mean of the movie's other ratings.  Both are null if it has none; ``predicted`` is
     also null if no rating of the user carries weight.
     """
-    hidden = hidden_ratings(ratings)
-    seen = ratings.join(hidden, ["userid", "movieid"], "left_anti")
-    means = movie_rating_totals(seen).select(
-        "movieid", mean_of(F.col("rating_sum"), F.col("n_rated")).alias("movie_mean"))
-    asked = hidden.join(means, "movieid", "left")
-    s = similarity(F.col("asked_mean"), F.col("movie_mean"))
-    weights = seen.join(means, "movieid").join(
-        asked.select("userid", F.col("movie_mean").alias("asked_mean")), "userid").groupBy("userid").agg(
-        F.sum(s * F.col("rating")).alias("weighted"), F.sum(s).alias("weight"))
-    return asked.join(weights, "userid", "left").select(
-        "userid", "movieid", "rating", F.try_divide("weighted", "weight").alias("predicted"), "movie_mean")
+    ensure_checkpoint_dir(ratings.sparkSession)
+    tasks = tasks_for(ratings.sparkSession, ratings.count())
+    placed = with_hidden(ratings.repartition(tasks, "userid")).checkpoint(eager=True)
+    means = movie_rating_totals(placed.where("NOT hidden")).select(
+        "movieid", mean_of(F.col("rating_sum"), F.col("n_rated")).alias("movie_mean")).checkpoint(eager=True)
+    asked = F.max(F.when(F.col("hidden"), F.struct("movieid", "rating", "movie_mean"))).over(Window.partitionBy("userid"))
+    seen = keyed_join(placed, means, "movieid", "userid", tasks, "left").repartition(tasks, "userid").withColumn(
+        "asked", asked).where("NOT hidden AND asked IS NOT NULL")
+    s = similarity(F.col("asked.movie_mean"), F.col("movie_mean"))
+    return seen.groupBy("userid", "asked").agg(
+        F.sum(s * F.col("rating")).alias("weighted"), F.sum(s).alias("weight")).select(
+        "userid", "asked.movieid", "asked.rating", F.try_divide("weighted", "weight").alias("predicted"), "asked.movie_mean")
 
 
 def recommender_errors(evaluated: DataFrame) -> DataFrame:

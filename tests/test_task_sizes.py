@@ -42,6 +42,11 @@ def test_recommendation_tasks_follow_the_ratings(spark, ratings, monkeypatch):
     assert fewest_partitions(top_picks.recommend_all_users(ratings, movies)) >= ROWS // 10
 
 
+def test_evaluation_tasks_follow_the_ratings(ratings, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_A_TASK", 10)
+    assert fewest_partitions(evaluation.evaluate_recommender(ratings)) >= ROWS // 10
+
+
 def test_report_tasks_follow_the_ratings(spark, ratings, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_A_TASK", 10)
     reports = spark.createDataFrame([], BOX_OFFICE_SCHEMA)
