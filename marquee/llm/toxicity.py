@@ -155,8 +155,11 @@ def _quoted(words: list[str]) -> bool:
     return opened and closed or any(w.strip(PUNCTUATION) in REPORTING for w in words)
 
 
-def _measure(lexicon: Lexicon) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Replace the last column, the text, by the text's features."""
+def _measured(text: Column, lexicon: Lexicon) -> Column:
+    """A struct of the features of ``text``.
+
+    Only the text itself is sent to Python; a row's other columns stay with Spark.
+    """
     look_up = _hits(lexicon)
 
     def features(texts: pa.Array) -> np.ndarray:
@@ -183,23 +186,16 @@ def _measure(lexicon: Lexicon) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         out[:, :4] = np.log1p(out[:, :4])
         return out
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):  # bounds the words held at once
-                part = batch.slice(start, 1000)
-                values = features(part.column(part.num_columns - 1).fill_null(""))
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], *[pa.array(v) for v in values.T]],
-                    [*part.schema.names[:-1], *FEATURES])
-
-    return run
-
+    @F.arrow_udf(", ".join(f"{name} double" for name in FEATURES))
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            texts = texts.fill_null("")
+            # Slices bound the words held at once.
+            parts = [features(texts.slice(start, 1000)) for start in range(0, len(texts), 1000)]
+            values = np.concatenate([np.zeros((0, len(FEATURES))), *parts])
+            yield pa.StructArray.from_arrays([pa.array(v) for v in values.T], list(FEATURES))
 
-def _measured(df: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``df`` with its last column, the text, replaced by features."""
-    kept = df.columns[:-1]
-    schema = df.select(*kept, *[F.lit(0.0).alias(f) for f in FEATURES]).schema
-    return df.mapInArrow(_measure(lexicon), schema)
+    return run(text)
 
 
 def _passage(text: Column) -> Column:
@@ -232,10 +228,10 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, keep: list[str], text_c
         return docs.select(*keep, F.lit(rate or 0.0).alias("score"))
     lexicon = learn_lexicon(sample)
     fitted = LogisticRegression(regParam=0.001).fit(VectorAssembler(
-        inputCols=list(FEATURES), outputCol="features").transform(_measured(sample, lexicon)))
+        inputCols=list(FEATURES), outputCol="features").transform(sample.select(
+            "label", _measured(F.col("text"), lexicon).alias("measured")).select("label", "measured.*")))
+    measured = _measured(F.col(text_col), lexicon)
     line = F.lit(float(fitted.intercept))
     for name, factor in zip(FEATURES, fitted.coefficients, strict=True):
-        line = line + F.lit(float(factor)) * F.col(f"__features.{name}")
-    renamed = docs.select(F.struct(*keep).alias("__kept"), F.col(text_col).alias("__text"))
-    packed = _measured(renamed, lexicon).select("__kept", F.struct(*FEATURES).alias("__features"))
-    return packed.select("__kept.*", (1 / (1 + F.exp(-line))).alias("score"))
+        line = line + F.lit(float(factor)) * measured[name]
+    return docs.select(*keep, (1 / (1 + F.exp(-line))).alias("score"))

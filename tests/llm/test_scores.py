@@ -66,6 +66,16 @@ def test_toxicity_learns_terms_and_their_misspellings(spark):
     assert score_toxicity(docs.limit(0), labelled, ["doc_id"]).count() == 0
 
 
+def test_toxicity_sends_only_texts_to_python(spark, capsys):
+    labelled = spark.createDataFrame(
+        [(float(i % 2), f"talk number{i} " + ("you are worthless" if i % 2 else "and the weather"))
+         for i in range(40)], "label double, text string")
+    docs = spark.createDataFrame([(1, "roses", "x")], "doc_id long, text string, other string")
+    score_toxicity(docs, labelled, docs.columns).explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "Python" in line or "InArrow" in line]
+    assert len(steps) == 1 and "(text#" in steps[0]
+
+
 def test_main_text_leaves_out_everything_around_the_article(spark):
     page = """<html><head><title>T</title></head><body><header>Site</header><nav><a href=/>Home</a></nav>
       <div class="cookie-notice">We use cookies</div><article><h1>Big &amp; small</h1><script>x="<p>"</script>
