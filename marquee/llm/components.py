@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.common import materialized
+from marquee.llm.common import free_unused, materialized
 
 
 def _hooked(edges: DataFrame, larger: bool) -> DataFrame:
@@ -34,7 +34,8 @@ def components(edges: DataFrame) -> DataFrame:
     Nodes are hooked onto their smallest neighbour in alternating large and
     small steps until each component is a star around its smallest node; the
     number of rounds grows with the logarithm of the longest path.  Every round
-    is checkpointed.  Nodes without edges are not listed.
+    is checkpointed, and what the one before it left on disk is freed.  Nodes
+    without edges are not listed.
     """
     links, before = edges.where("a <> b").select("a", "b").distinct(), None
     while True:
@@ -43,5 +44,6 @@ def components(edges: DataFrame) -> DataFrame:
         if now == before:
             break
         before = now
+        free_unused(edges.sparkSession)
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

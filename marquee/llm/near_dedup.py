@@ -1,14 +1,13 @@
-"""Near-duplicates by an inverted join on MinHash signature coordinates.
+"""Near-duplicates by an inverted join on pairs of MinHash signature coordinates.
 
 1. Each text becomes its set of word shingles, and texts with equal sets become
    one node, so thousands of copies cost as much as one.
-2. A node has ``coordinates`` MinHash values and is posted under every
-   (coordinate, value) pair.  Pairs that no other node shares are dropped, and
-   with them every node left with fewer than ``min_matches`` shared pairs: it
-   cannot reach that many matches with anyone.
-3. Of a node's shared pairs, rarest first, all but ``min_matches - 1`` form its
-   prefix.  Two nodes that match often enough meet in a prefix list, so the
-   most common pairs are skipped.
+2. A node has ``coordinates`` MinHash values.  The coordinates are dealt to
+   ``min_matches - 1`` groups, so two nodes that agree in ``min_matches`` of them
+   agree twice in some group.
+3. A node is therefore posted under the values of every two coordinates of a group,
+   and lists that hold no other node are dropped.  Unrelated texts often share one
+   value, the more of them the larger the corpus, but seldom two given ones.
 4. Large groups are gathered first, without expanding a list into all its pairs.
    Its members are compared with a few leaders: first the member whose values are
    shared most, in later passes members drawn by hash, anew for every list.
@@ -150,18 +149,25 @@ def _digest(signature: Column) -> Column:
         F.lit(2047)) - 32768).cast("short"))
 
 
-def _prefixes(nodes: DataFrame, min_matches: int) -> DataFrame:
-    """Prefix postings (token, node, size, weight, digest) of all nodes that can have a match."""
-    posted = nodes.select("node", F.explode("signature").alias("token"))
+def _tokens(signature: Column, coordinates: int, min_matches: int) -> Column:
+    """Hashes of coordinate pairs; signatures with ``min_matches`` equal values share one."""
+    groups = max(min_matches - 1, 0)
+    pairs = [(i, j) for i in range(coordinates)
+             for j in (range(i + groups, coordinates, groups) if groups else [i])]
+    return F.array(*[F.xxhash64(signature[i], signature[j]) for i, j in pairs])
+
+
+def _postings(nodes: DataFrame, coordinates: int, min_matches: int) -> DataFrame:
+    """Postings (node, size, weight, digest, token) of all nodes that can have a match."""
+    posted = nodes.select("node", F.explode(
+        _tokens(F.col("signature"), coordinates, min_matches)).alias("token"))
     shared = posted.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    # A node has one row per coordinate at most, so these arrays are short.
-    ranked = posted.join(shared, "token").groupBy("node").agg(
-        F.array_sort(F.collect_list(F.struct("n", "token"))).alias("tokens"),
-        F.sum("n").alias("weight")).where(F.size("tokens") >= min_matches)
-    prefix = F.slice("tokens", F.lit(1), F.size("tokens") - (min_matches - 1))
-    return ranked.join(nodes, "node").select(
+    # A node has one row per coordinate pair at most, so these arrays are short.
+    met = posted.join(shared, "token").groupBy("node").agg(
+        F.collect_list("token").alias("tokens"), F.sum("n").alias("weight"))
+    return met.join(nodes, "node").select(
         "node", "n_shingles", "weight", _digest(F.col("signature")).alias("digest"),
-        F.explode(prefix["token"]).alias("token"))
+        F.explode("tokens").alias("token"))
 
 
 def _open_lists(postings: DataFrame, labels: DataFrame) -> DataFrame:
@@ -308,8 +314,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.first("parities").alias("parities"),
         F.first("n_shingles").alias("n_shingles"))
     named = nodes.where("node IS NOT NULL").dropDuplicates(["node"])
-    postings = materialized(_prefixes(named, min_matches).withColumn(
+    postings = materialized(_postings(named, coordinates, min_matches).withColumn(
         "part", F.col("node")))
+    free_unused(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text"))
 
     labels = named.select("node", F.col("node").alias("component")).where("false")
@@ -319,6 +326,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         nonlocal labels
         met = materialized(pairs)
         found = materialized(_side_by_side(met, texts, width).mapInArrow(_confirmed(percent), met.schema))
+        free_unused(docs.sparkSession)
         if links := found.count():
             labels = components(found.union(labels.toDF("a", "b")))
         return links

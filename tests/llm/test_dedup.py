@@ -110,6 +110,30 @@ def test_long_lists_are_compared_whole(spark, monkeypatch):
     assert sorted(map(tuple, found)) == [(5, 40), (33, 58)]
 
 
+def signatures(spark, rows):
+    """Nodes whose signatures hold the given values, as the search stores them."""
+    return spark.createDataFrame(
+        [(i, 100, [(k << 32) + v for k, v in enumerate(values)]) for i, values in enumerate(rows)],
+        "node long, n_shingles long, signature array<long>")
+
+
+def test_unrelated_texts_that_share_single_values_are_not_posted(spark):
+    # Any two nodes agree in at most one coordinate, yet each value is shared by 37 nodes.
+    lines = [[(a * k + b) % 37 for k in range(32)] for a in range(37) for b in range(37)]
+    assert near_dedup._postings(signatures(spark, lines), 32, 15).count() == 0
+
+
+def test_signatures_that_agree_often_enough_meet_in_a_list(spark):
+    rng = random.Random(3)
+    for matches in (1, 2, 15, 32):
+        rows = []
+        for pair in range(50):
+            same = set(rng.sample(range(32), matches))
+            rows += [[2 * pair + (0 if k in same else i) for k in range(32)] for i in range(2)]
+        found = near_dedup._postings(signatures(spark, rows), 32, matches)
+        assert found.select("node").distinct().count() == 100
+
+
 def test_near_duplicates_take_odd_rows(spark):
     found = near_duplicates(docs(spark, ODD)).collect()
     assert sorted((r.doc_id, r.component_id) for r in found if r.doc_id) == [
