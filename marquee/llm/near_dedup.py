@@ -14,7 +14,9 @@
    Agreeing coordinates are counted on the spot, in digests of one byte a coordinate
    that travel with the postings.  The best leaders of a text are confirmed on the
    full shingle sets.  Lists whose members are all in one group are closed.
-5. When such passes bring few new links, every list still open is compared whole:
+5. When such passes bring few new links, or links that hardly lessen the pairs still to
+   be compared, as among many texts that nearly reach the threshold, leaders no longer
+   pay, and every list still open is compared whole:
    all its pairs from different groups are counted, and all that agree often enough
    are confirmed.  So the leaders only save work, and no link depends on them.
 """
@@ -42,6 +44,8 @@ LEADERS = 6
 CONFIRMED = 3
 #: Share of the first pass's links below which a pass is the last one with leaders.
 FEW_LINKS = 0.01
+#: Share of the pairs still to be compared that a pass must get below for another one to follow.
+LITTLE_SAVED = 0.9
 #: Members of a list, and members outside its largest group, that one row compares.
 BLOCK = 1000
 #: Bits by which pairs that differ too much are told before their full sets are read.
@@ -170,13 +174,20 @@ def _postings(nodes: DataFrame, coordinates: int, min_matches: int) -> DataFrame
         F.explode("tokens").alias("token"))
 
 
+def _lists(postings: DataFrame) -> DataFrame:
+    """Length ``n`` and largest group ``most`` (n, part) of the lists with several groups."""
+    return postings.groupBy("token", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("token").agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "part")).alias("most")).where("n > most.n")
+
+
 def _open_lists(postings: DataFrame, labels: DataFrame) -> DataFrame:
-    """Postings, with each node's group as ``part``, of lists that can still bring a link."""
-    parted = postings.drop("part").join(labels, "node", "left").withColumn(
+    """Postings, with each node's group as ``part``, of lists that can still bring a link.
+
+    ``others`` counts the members outside the list's largest group.
+    """
+    parted = postings.drop("part", "others").join(labels, "node", "left").withColumn(
         "part", F.coalesce("component", "node")).drop("component")
-    still = parted.groupBy("token").agg(
-        F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
-    return parted.join(still.select("token"), "token", "left_semi")
+    return parted.join(_lists(parted).select("token", (F.col("n") - F.col("most.n")).alias("others")), "token")
 
 
 def _candidates(postings: DataFrame, turn: int, percent: int, min_matches: int) -> DataFrame:
@@ -191,16 +202,17 @@ def _candidates(postings: DataFrame, turn: int, percent: int, min_matches: int)
     leader = F.struct("node", "n_shingles", "part", "digest")
     tops = postings.groupBy("token").agg(
         F.array_distinct(F.array(*[F.min_by(leader, rank) for rank in ranks])).alias("tops"))
-    top = F.col("top")
-    same = F.size(F.array_intersect("digest", top["digest"]))
-    met = postings.join(tops, "token").withColumn("top", F.explode("tops")).where(
-        (top["part"] != F.col("part"))
-        & (100 * F.least(F.col("n_shingles"), top["n_shingles"])
-           >= percent * F.greatest(F.col("n_shingles"), top["n_shingles"]))
-        & (same >= min_matches))
-    place = F.pmod(F.xxhash64(top["node"]), F.lit(1 if turn == 0 else CONFIRMED))
-    best = met.groupBy("node", place.alias("place")).agg(F.max(F.struct(
-        same.alias("same"), top["node"].alias("node"))).alias("best"))
+    alike = lambda top: (top["part"] != F.col("part")) & (
+        100 * F.least(F.col("n_shingles"), top["n_shingles"])
+        >= percent * F.greatest(F.col("n_shingles"), top["n_shingles"]))
+    # One leader of each list goes on, so a posting stays one row however many it meets.
+    met = postings.join(tops, "token").select("node", F.array_max(F.transform(
+        F.filter("tops", alike), lambda top: F.struct(
+            F.size(F.array_intersect("digest", top["digest"])).alias("same"),
+            top["node"].alias("node")))).alias("best"))
+    place = F.pmod(F.xxhash64("best.node"), F.lit(1 if turn == 0 else CONFIRMED))
+    best = met.groupBy("node", place.alias("place")).agg(F.max("best").alias("best")).where(
+        F.col("best.same") >= min_matches)
     return best.select(F.least("node", "best.node").alias("a"),
                        F.greatest("node", "best.node").alias("b")).distinct()
 
@@ -247,8 +259,6 @@ def _all_candidates(postings: DataFrame, sets: DataFrame, percent: int, min_matc
     A long list is cut into blocks: one side are all its members, the other those
     outside its largest group, as a pair inside that group needs no comparison.
     """
-    lists = postings.groupBy("token", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("token").agg(
-        F.sum("n").alias("n"), F.max(F.struct("n", "part")).alias("most"))
     outer = F.col("part") != F.col("most.part")
     rows = F.ceil(F.col("n") / BLOCK).cast("int")
     columns = F.ceil((F.col("n") - F.col("most.n")) / BLOCK).cast("int")
@@ -261,7 +271,7 @@ def _all_candidates(postings: DataFrame, sets: DataFrame, percent: int, min_matc
                       F.transform("digest", lambda x: (F.pmod(x, F.lit(256)) - 128).cast("byte")).alias("digest"),
                       "parities")
     known = sets.groupBy("node").agg(F.first("parities").alias("parities"))
-    blocks = postings.join(known, "node").join(lists.where("n > most.n"), "token").select(
+    blocks = postings.join(known, "node").join(_lists(postings), "token").select(
         "token", F.explode(F.when(outer, F.array_union(cells, crossed)).otherwise(cells)).alias("cell"),
         member.alias("member")).groupBy("token", "cell").agg(F.collect_list("member").alias("members"))
     pairs = blocks.select("members").mapInArrow(_agreeing(percent, min_matches), postings.select(
@@ -331,20 +341,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             labels = components(found.union(labels.toDF("a", "b")))
         return links
 
-    def narrow() -> None:
-        """Keep the lists that are still open, and free what earlier passes left on disk."""
+    def narrow() -> int:
+        """Keep the lists that are still open, and free what earlier passes left on disk.
+
+        Returns how many pairs there are to count when these lists are compared whole.
+        """
         nonlocal postings
         postings = materialized(_open_lists(postings, labels))
         free_unused(docs.sparkSession)
+        return postings.agg(F.sum("others")).first()[0] or 0
 
     first = links = link(_candidates(postings, 0, percent, min_matches))
-    turn = 1
-    narrow()
-    while links > FEW_LINKS * first:
+    left, turn = narrow(), 1
+    saves = left > 0
+    while saves and links > FEW_LINKS * first:
         links = link(_candidates(postings, turn, percent, min_matches))
-        narrow()
+        before, left = left, narrow()
+        saves = left < LITTLE_SAVED * before
         turn += 1
-    link(_all_candidates(postings, named.select("node", "parities"), percent, min_matches))
+    if left:
+        link(_all_candidates(postings, named.select("node", "parities"), percent, min_matches))
     own = nodes.select("mark", "node")
     own = own.join(labels, "node", "left").select(
         "mark", F.coalesce("component", "node").alias("group_id"))

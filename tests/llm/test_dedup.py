@@ -97,6 +97,36 @@ def test_near_duplicates_find_the_one_partner_among_many_similar_texts(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(300)}
 
 
+def test_leaders_stop_when_they_save_no_comparisons(spark, monkeypatch):
+    # Copies of one text with a few words of their own: nearly all pairs stay just below the threshold.
+    base, rng, texts = prose(3, 140), random.Random(4), []
+    for i in range(250):
+        words = list(base)
+        for place in rng.sample(range(140), 3):
+            words[place] = f"own{i}x{place}"
+        texts.append(" ".join(words))
+    turns, candidates = [], near_dedup._candidates
+
+    def counted(postings, turn, *rest):
+        turns.append(turn)
+        found = candidates(postings, turn, *rest)
+        # A posting that meets several leaders is not copied for each of them.
+        assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+        return found
+
+    monkeypatch.setattr(near_dedup, "_candidates", counted)
+    found = near_duplicates(docs(spark, list(enumerate(texts)))).collect()
+    sets = [set(zip(*[t.split()[k:] for k in range(5)])) for t in texts]
+    group = list(range(len(sets)))
+    for i, j in itertools.combinations(range(len(sets)), 2):
+        if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and group[i] != group[j]:
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+    assert 100 < len(set(group)) < 250
+    assert turns == [0, 1]
+
+
 def test_long_lists_are_compared_whole(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK", 7)
     # One list: a group of 20 texts, and 40 texts of which 33 and 58 agree; 5 and 40 agree across.
